@@ -24,7 +24,12 @@ def micros(ts: Column | str) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact floor division of a bigint column, also for negative values."""
+    """Exact floor division of a bigint column, also for negative values.
+
+    ``value - pmod(value, d)`` is an exact multiple of ``d``; dividing it in
+    double precision is exact while it stays below 2**53 (microsecond
+    timestamps until the year 2255).
+    """
     return ((value - F.pmod(value, F.lit(divisor))) / F.lit(divisor)).cast("long")
 
 

@@ -9,9 +9,12 @@ table write it under a fresh folder in the session's shared work folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dramwatch.plans import daily_counts
+from dramwatch.plans import daily_counts, features
 from dramwatch.plans.fleet import FleetData
+from dramwatch.sources.sinks import read_written, write_table
+from dramwatch.session import run_dir
 
 
 def ce_daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -32,3 +35,51 @@ def kernel_daily_counts(spark: SparkSession, root: str) -> DataFrame:
 def sel_daily_counts(spark: SparkSession, root: str) -> DataFrame:
     """Memory-related BMC events per server and day."""
     return daily_counts.run_sel_daily_counts(FleetData(spark, root))
+
+
+def sample_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Every in-service server at every daily cutoff."""
+    data = FleetData(spark, root)
+    return features.sample_grid(data.servers)
+
+
+def trailing_ce_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected-error records and errors over trailing windows at each cutoff."""
+    data = FleetData(spark, root)
+    return features.with_cutoff(features.trailing_ce_counts(data.ce, features.grid_for(data)))
+
+
+def ce_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Each server-day's errors scored against the server's previous two weeks."""
+    data = FleetData(spark, root)
+    return features.with_cutoff(features.ce_anomaly_scores(data.ce, features.grid_for(data)))
+
+
+def ce_interarrival_features(spark: SparkSession, root: str) -> DataFrame:
+    """How closely corrected errors follow each other in the week before each cutoff."""
+    data = FleetData(spark, root)
+    return features.with_cutoff(
+        features.ce_interarrival_features(data.ce, features.grid_for(data)))
+
+
+def dimm_address_features(spark: SparkSession, root: str) -> DataFrame:
+    """Spread of the week's corrected errors over DIMMs, banks, rows, columns, cells."""
+    data = FleetData(spark, root)
+    return features.with_cutoff(features.dimm_address_features(data.ce, features.grid_for(data)))
+
+
+def sensor_window_stats(spark: SparkSession, root: str) -> DataFrame:
+    """DIMM temperature over the day before each cutoff, for reporting servers."""
+    data = FleetData(spark, root)
+    grid = features.reporting_grid(data, features.grid_for(data))
+    return features.with_cutoff(
+        features.sensor_window_stats(data.valid_readings("dimm_temp"), grid))
+
+
+def daily_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The point-in-time feature table, written partitioned by cutoff date."""
+    data = FleetData(spark, root)
+    table = features.with_cutoff(features.feature_table(data, features.grid_for(data)))
+    path = run_dir(spark, "daily_feature_table")
+    write_table(table.withColumn("cutoff_date", F.to_date("cutoff")), path, "cutoff_date")
+    return read_written(table, path)
