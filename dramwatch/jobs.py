@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramwatch.plans import daily_counts, features
+from dramwatch.plans import daily_counts, features, ingest_jobs, reports
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -83,3 +83,132 @@ def daily_feature_table(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "daily_feature_table")
     write_table(table.withColumn("cutoff_date", F.to_date("cutoff")), path, "cutoff_date")
     return read_written(table, path)
+
+
+def _data(spark: SparkSession, root: str) -> FleetData:
+    return FleetData(spark, root)
+
+
+# -- ingest jobs -------------------------------------------------------------
+
+def ingest_ce_addresses(spark: SparkSession, root: str) -> DataFrame:
+    """Clean corrected-error table (by event_date) plus a quarantine of bad rows."""
+    return ingest_jobs.ingest_ce_addresses(_data(spark, root), run_dir(spark, "ingest_ce"))
+
+
+def ingest_mce_records(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-check table, one row per record id, decoded and catalogued."""
+    return ingest_jobs.ingest_mce_records(_data(spark, root), run_dir(spark, "ingest_mce"))
+
+
+def parse_kernel_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Memory events parsed from kernel lines, stored by UTC date of logged_at."""
+    return ingest_jobs.parse_kernel_lines(_data(spark, root), run_dir(spark, "parse_kernel"))
+
+
+def ingest_sel_records(spark: SparkSession, root: str) -> DataFrame:
+    """BMC event-log JSON parsed into typed rows; unreadable bodies quarantined."""
+    return ingest_jobs.ingest_sel_records(_data(spark, root), run_dir(spark, "ingest_sel"))
+
+
+def ingest_sensor_readings(spark: SparkSession, root: str) -> DataFrame:
+    """BMC telemetry without copies, failed reads voided, stored by read date."""
+    return ingest_jobs.ingest_sensor_readings(_data(spark, root), run_dir(spark, "ingest_sensor"))
+
+
+def build_failure_events(spark: SparkSession, root: str) -> DataFrame:
+    """One failure event per memory failure, from the repair tickets."""
+    return ingest_jobs.build_failure_events(_data(spark, root), run_dir(spark, "failures"))
+
+
+# -- reports -----------------------------------------------------------------
+
+def fleet_error_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Shares of servers with CE, UE and failures by site, manufacturer, vendor."""
+    return reports.fleet_error_rates(_data(spark, root))
+
+
+def error_cube_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Errors and failures per hundred servers over platform/vendor/size subsets."""
+    return reports.error_cube_by_cohort(_data(spark, root))
+
+
+def failure_rate_by_cohort(spark: SparkSession, root: str) -> DataFrame:
+    """Memory failures per thousand server-months by vendor and manufacturer."""
+    return reports.failure_rate_by_cohort(_data(spark, root))
+
+
+def hourly_error_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-check records by hour of day and hardware unit."""
+    return reports.hourly_error_profile(_data(spark, root))
+
+
+def daily_fleet_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One line per cutoff for the fleet report."""
+    data = _data(spark, root)
+    return reports.daily_fleet_summary(data, features.grid_for(data))
+
+
+def top_noisy_servers(spark: SparkSession, root: str) -> DataFrame:
+    """Per day, the ten servers logging the most corrected errors."""
+    return reports.top_noisy_servers(_data(spark, root))
+
+
+def unknown_error_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Machine-check codes missing from the catalog."""
+    return reports.unknown_error_codes(_data(spark, root))
+
+
+def decode_mce_status(spark: SparkSession, root: str) -> DataFrame:
+    """Status register of every record decoded into flag bits and code fields."""
+    return reports.decode_mce_status(_data(spark, root))
+
+
+def kernel_message_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Kernel message templates and their frequencies."""
+    return reports.kernel_message_templates(_data(spark, root))
+
+
+def duplicate_ticket_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Failures reported by more than one ticket."""
+    return reports.duplicate_ticket_groups(_data(spark, root))
+
+
+def retired_server_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Retired servers that keep sending logs."""
+    return reports.retired_server_activity(_data(spark, root))
+
+
+def resolve_server_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Raw server identifiers of every source mapped to inventory."""
+    return reports.resolve_server_keys(_data(spark, root))
+
+
+def data_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Daily per-source collector health counts."""
+    return reports.data_quality_report(_data(spark, root))
+
+
+def ingestion_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    """Exact collector-lag percentiles per source and arrival day."""
+    return reports.ingestion_lag_percentiles(_data(spark, root))
+
+
+def approx_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate collector-lag quantiles per source and arrival day."""
+    return reports.approx_lag_quantiles(_data(spark, root))
+
+
+def approx_distinct_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate distinct faulty memory cells per server."""
+    return reports.approx_distinct_cells(_data(spark, root))
+
+
+def dimm_fault_modes(spark: SparkSession, root: str) -> DataFrame:
+    """Fault shape of each erroring DIMM."""
+    return reports.dimm_fault_modes(_data(spark, root))
+
+
+def unified_error_timeline(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected errors and machine checks as one numbered per-server timeline."""
+    return reports.unified_error_timeline(_data(spark, root))
