@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramwatch.plans import daily_counts, features, ingest_jobs, reports
+from dramwatch.plans import daily_counts, episodes, features, ingest_jobs, reports, sensors
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -212,3 +212,41 @@ def dimm_fault_modes(spark: SparkSession, root: str) -> DataFrame:
 def unified_error_timeline(spark: SparkSession, root: str) -> DataFrame:
     """Corrected errors and machine checks as one numbered per-server timeline."""
     return reports.unified_error_timeline(_data(spark, root))
+
+
+# -- episodes and telemetry --------------------------------------------------
+
+def ce_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected errors grouped into bursts separated by quiet gaps over six hours."""
+    return episodes.run_ce_bursts(_data(spark, root))
+
+
+def ce_storm_episodes(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of consecutive hours with at least a hundred corrected errors per hour."""
+    return episodes.ce_storm_episodes(_data(spark, root).ce)
+
+
+def sensor_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches longer than twelve hours without a reading from a sensor."""
+    return episodes.run_sensor_gaps(_data(spark, root))
+
+
+def rack_failure_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Racks where several servers failed close together in time."""
+    data = _data(spark, root)
+    return episodes.rack_failure_clusters(data.failures, data.servers)
+
+
+def sensor_hourly_resample(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly telemetry series per server and sensor with short gaps filled."""
+    return sensors.sensor_hourly_resample(_data(spark, root).valid_readings())
+
+
+def ce_with_latest_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """Each corrected error with its server's latest fresh DIMM temperature."""
+    return sensors.ce_with_latest_temperature(_data(spark, root))
+
+
+def temperature_error_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation of hourly DIMM temperature with hourly corrected errors."""
+    return sensors.temperature_error_correlation(_data(spark, root))
