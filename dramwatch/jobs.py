@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramwatch.plans import daily_counts, episodes, features, ingest_jobs, reports, sensors
+from dramwatch.plans import (
+    daily_counts, episodes, features, ingest_jobs, reliability, reports, sensors)
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -250,3 +251,35 @@ def ce_with_latest_temperature(spark: SparkSession, root: str) -> DataFrame:
 def temperature_error_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Correlation of hourly DIMM temperature with hourly corrected errors."""
     return sensors.temperature_error_correlation(_data(spark, root))
+
+
+# -- reliability -------------------------------------------------------------
+
+def time_to_first_error(spark: SparkSession, root: str) -> DataFrame:
+    """Hours from going into service to the first CE, UE and failure of each server."""
+    return reliability.time_to_first_error(_data(spark, root))
+
+
+def survival_after_first_ue(spark: SparkSession, root: str) -> DataFrame:
+    """Kaplan-Meier curve from the first uncorrected memory error to failure."""
+    return reliability.survival_after_first_ue(_data(spark, root))
+
+
+def failing_dimm_localization(spark: SparkSession, root: str) -> DataFrame:
+    """Most likely faulty DIMM of each failure, checked against the ticket's slot."""
+    return reliability.failing_dimm_localization(_data(spark, root))
+
+
+def repair_effect(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected errors in the week before and after each failure."""
+    return reliability.repair_effect(_data(spark, root))
+
+
+def ue_precursor_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Corrected errors preceding each uncorrected memory machine check."""
+    return reliability.ue_precursor_counts(_data(spark, root))
+
+
+def server_health_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Point-in-time health summary of every server."""
+    return reliability.server_health_snapshot(_data(spark, root))
