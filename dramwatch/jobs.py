@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    daily_counts, episodes, features, ingest_jobs, reliability, reports, sensors)
+    alerts, daily_counts, episodes, features, ingest_jobs, labels, reliability, reports, sensors)
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -283,3 +283,76 @@ def ue_precursor_counts(spark: SparkSession, root: str) -> DataFrame:
 def server_health_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Point-in-time health summary of every server."""
     return reliability.server_health_snapshot(_data(spark, root))
+
+
+# -- labels and alerting -----------------------------------------------------
+
+def _labels(data: FleetData) -> DataFrame:
+    return labels.failure_labels(features.grid_for(data), data.failures)
+
+
+def failure_labels(spark: SparkSession, root: str) -> DataFrame:
+    """Time to the next memory failure and the within-horizon label of each sample."""
+    return features.with_cutoff(_labels(_data(spark, root)))
+
+
+def _training_set(data: FleetData) -> DataFrame:
+    grid = features.grid_for(data)
+    return labels.training_set(features.feature_table(data, grid), _labels(data))
+
+
+def training_set(spark: SparkSession, root: str) -> DataFrame:
+    """Features joined with labels, split by time; stored partitioned by split."""
+    table = features.with_cutoff(_training_set(_data(spark, root)))
+    path = run_dir(spark, "training_set")
+    write_table(table, path, "split")
+    return read_written(table, path)
+
+
+def downsample_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Training rows with every positive and a repeatable tenth of the negatives."""
+    data = _data(spark, root)
+    # Every sample has a feature row, so the training rows are the labelled
+    # samples on the train side of the split.
+    train = labels.training_set(features.grid_for(data).select(
+        *features.KEY, *[F.lit(None).alias(c) for c in features.FEATURE_COLUMNS]),
+        _labels(data)).filter(F.col("split") == "train")
+    return features.with_cutoff(labels.downsample_negatives(train))
+
+
+def _scores(data: FleetData) -> DataFrame:
+    counts = features.trailing_ce_counts(data.ce, features.grid_for(data))
+    return counts.select(*features.KEY, F.col("errors_24h").alias("score"))
+
+
+def select_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Per cutoff, the highest-risk servers at or above the threshold, at most k."""
+    return features.with_cutoff(alerts.select_alerts(_scores(_data(spark, root))))
+
+
+def evaluate_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 of the selected alerts against real failures."""
+    data = _data(spark, root)
+    return alerts.evaluate_alerts(alerts.select_alerts(_scores(data)), data.failures)
+
+
+def alert_lead_times(spark: SparkSession, root: str) -> DataFrame:
+    """How long before each failure the first alert came."""
+    data = _data(spark, root)
+    return alerts.alert_lead_times(alerts.select_alerts(_scores(data)), data.failures)
+
+
+def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Precision, recall and F1 of a threshold rule across a list of thresholds."""
+    data = _data(spark, root)
+    return alerts.threshold_sweep(_scores(data), data.failures)
+
+
+def rule_based_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Baseline threshold alerts with per-server suppression; stored as a table."""
+    data = _data(spark, root)
+    table = features.with_cutoff(alerts.rule_based_alerts(
+        features.feature_table(data, features.grid_for(data))))
+    path = run_dir(spark, "rule_based_alerts")
+    write_table(table, path)
+    return read_written(table, path)
