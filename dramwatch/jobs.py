@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, daily_counts, episodes, features, ingest_jobs, labels, reliability, reports, sensors)
+    alerts, daily_counts, episodes, features, ingest_jobs, itemsets, labels, models, reliability,
+    reports, sensors)
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -356,3 +357,162 @@ def rule_based_alerts(spark: SparkSession, root: str) -> DataFrame:
     path = run_dir(spark, "rule_based_alerts")
     write_table(table, path)
     return read_written(table, path)
+
+
+# -- models ------------------------------------------------------------------
+
+def _materialized_training_set(spark: SparkSession, data: FleetData) -> DataFrame:
+    """The training set written once to the work folder, cutting the lineage
+    before several fits and scorings read it."""
+    table = _training_set(data)
+    path = run_dir(spark, "training_set")
+    write_table(table, path, "split")
+    return read_written(table, path)
+
+
+def fit_and_save_failure_model(spark: SparkSession, data: FleetData, rate: float = 0.1):
+    """Fit on the downsampled train split, score the test split, save the model.
+
+    Returns (model path, scored test rows, test AUC).
+    """
+    ts = _materialized_training_set(spark, data)
+    train = labels.weighted_sample(ts.filter(F.col("split") == "train"), rate)
+    model = models.fit_failure_model(train, weighted=True)
+    scored = models.score(model, ts.filter(F.col("split") == "test"))
+    auc = models.area_under_roc(scored)
+    path = run_dir(spark, "failure_model")
+    models.save_model(model, path, {"test_auc": auc, "downsample_rate": rate})
+    return path, scored, auc
+
+
+def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Fit the failure classifier, save it with its features, score the test split."""
+    _, scored, _ = fit_and_save_failure_model(spark, _data(spark, root))
+    return features.with_cutoff(scored.select(*features.KEY, "score", "label"))
+
+
+def score_cutoff(spark: SparkSession, root: str, model_path: str, cutoff: str,
+                 threshold: float = 0.5, out: str | None = None) -> DataFrame:
+    """Score every in-service server at one cutoff with a saved model.
+
+    Only the week of logs before the cutoff is read.  The day's risk table is
+    written partitioned by cutoff date; a rerun replaces that partition.
+    """
+    import datetime as dt
+    c = dt.datetime.fromisoformat(cutoff)
+    since = (c - dt.timedelta(days=7)).isoformat(sep=" ")
+    data = FleetData(spark, root, since=since, until=c.isoformat(sep=" "))
+    grid = features.grid_days(data.servers, cutoff, cutoff)
+    model = models.load_model(model_path)
+    scored = models.score(model, features.feature_table(data, grid))
+    table = features.with_cutoff(scored.select(
+        *features.KEY, "score", (F.col("score") >= F.lit(threshold)).alias("alert")))
+    path = out or run_dir(spark, "risk_scores")
+    write_table(table.withColumn("cutoff_date", F.to_date("cutoff")), path, "cutoff_date")
+    return read_written(table, path).filter(F.col("cutoff") == F.lit(cutoff).cast("timestamp"))
+
+
+SCORING_CUTOFF = "2025-04-01 00:00:00"
+
+
+def score_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Daily risk table at one cutoff, from a freshly trained and saved model."""
+    path, _, _ = fit_and_save_failure_model(spark, _data(spark, root))
+    return score_cutoff(spark, root, path, SCORING_CUTOFF)
+
+
+def time_to_failure_model(spark: SparkSession, root: str) -> DataFrame:
+    """Hours left until failure, predicted for test samples that fail in the horizon."""
+    ts = _materialized_training_set(spark, _data(spark, root))
+    pos = ts.filter((F.col("label") == 1) & F.col("hours_to_failure").isNotNull())
+    model = models.time_to_failure_pipeline().fit(pos.filter(F.col("split") == "train"))
+    pred = model.transform(pos.filter(F.col("split") == "test"))
+    return features.with_cutoff(pred.select(
+        *features.KEY, "hours_to_failure", F.col("prediction").alias("predicted_hours"),
+        F.abs(F.col("prediction") - F.col("hours_to_failure")).alias("abs_error_hours")))
+
+
+# Split dates of the rolling backtest (UTC) and the length of each test period.
+BACKTEST_SPLITS = ["2025-02-01 00:00:00", "2025-02-15 00:00:00", "2025-03-01 00:00:00",
+                   "2025-03-15 00:00:00"]
+BACKTEST_TEST_DAYS = 14
+
+
+def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Retrain and evaluate the failure model at several successive split dates."""
+    import datetime as dt
+    data = _data(spark, root)
+    grid = features.grid_for(data)
+    table = features.feature_table(data, grid).join(
+        _labels(data).select(*features.KEY, "label", "hours_to_failure"), features.KEY)
+    path = run_dir(spark, "backtest_samples")
+    write_table(table, path)
+    samples = read_written(table, path)
+    horizon_days = 7
+    rows = []
+    for split in BACKTEST_SPLITS:
+        split_day = int(dt.datetime.fromisoformat(split).replace(
+            tzinfo=dt.timezone.utc).timestamp()) // 86400
+        train = samples.filter(F.col("cutoff_day") + horizon_days <= split_day)
+        test = samples.filter((F.col("cutoff_day") >= split_day)
+                              & (F.col("cutoff_day") < split_day + BACKTEST_TEST_DAYS))
+        counts = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
+        if not counts["p"]:
+            rows.append((split, counts["n"], 0, test.count(), None, None))
+            continue
+        model = models.fit_failure_model(labels.weighted_sample(train), weighted=True)
+        scored = models.score(model, test)
+        tc = scored.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("p")).first()
+        rows.append((split, counts["n"], counts["p"], tc["n"], tc["p"],
+                     models.area_under_roc(scored)))
+    return spark.createDataFrame(rows, "split_at string, n_train long, train_positives long, "
+                                       "n_test long, test_positives long, test_auc double") \
+        .withColumn("split_at", F.col("split_at").cast("timestamp"))
+
+
+def server_profiles(data: FleetData) -> DataFrame:
+    """Per-server error profile over the whole log, zeros for quiet servers."""
+    ce = data.ce.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("ce_records"), F.sum("error_count").alias("ce_errors"),
+        F.countDistinct("dimm_slot").alias("ce_dimms"),
+        F.approx_count_distinct(F.xxhash64("dimm_slot", "rank_id", "bank_id", "row_addr",
+                                           "col_addr")).alias("ce_cells"))
+    mce = data.mce.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("mce_records"),
+        F.count_if((F.col("unit") == "memory") & (F.col("severity") != "corrected"))
+        .alias("mce_memory_ue"),
+        F.count_if(F.col("uncorrected")).alias("mce_uncorrected"))
+    kern = data.kernel.groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("kernel_events"),
+        F.count_if(F.col("event_class").isin("edac_ue", "mce_panic")).alias("kernel_ue"))
+    sel = data.sel.filter(F.col("sel_type") == "Memory").groupBy("server_id").agg(
+        F.count(F.lit(1)).alias("sel_memory"),
+        F.count_if(F.col("event") == daily_counts.SEL_ECC_LIMIT).alias("sel_ecc_limit"))
+    out = (data.servers.select("server_id").join(ce, "server_id", "left")
+           .join(mce, "server_id", "left").join(kern, "server_id", "left")
+           .join(sel, "server_id", "left"))
+    return out.fillna({c: 0 for c in models.PROFILE_COLUMNS})
+
+
+def server_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Servers grouped into behaviour clusters by their error profiles.
+
+    The profiles are written once before fitting: k-means passes over its
+    input many times and must not recompute the log aggregation each time.
+    """
+    profiles = server_profiles(_data(spark, root))
+    path = run_dir(spark, "server_profiles")
+    write_table(profiles, path)
+    return models.cluster_servers(read_written(profiles, path))
+
+
+def sensor_anomaly_model(spark: SparkSession, root: str) -> DataFrame:
+    """Readings far from their platform's normal range, by robust z-score."""
+    data = _data(spark, root)
+    return models.flag_sensor_anomalies(data.valid_readings(), data.servers)
+
+
+def precursor_itemsets(spark: SparkSession, root: str) -> DataFrame:
+    """Error-kind combinations that frequently precede memory failures."""
+    data = _data(spark, root)
+    return itemsets.precursor_itemsets(data.failures, itemsets.event_kinds(data))

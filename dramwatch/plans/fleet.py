@@ -23,15 +23,43 @@ GRID_END = "2025-04-01 00:00:00"
 DATA_END = "2025-04-01 00:00:00"
 
 
+# Event-time column of each log table, used to bound a run to a time range.
+EVENT_TIME = {
+    "ce_addresses": "collect_time",
+    "mce_records": "collect_time",
+    "kernel_lines": "logged_at",
+    "sensor_readings": "read_at",
+}
+
+
 class FleetData:
-    """Raw and cleaned tables of the fleet, read from ``root``."""
+    """Raw and cleaned tables of the fleet, read from ``root``.
 
-    def __init__(self, spark: SparkSession, root: str):
+    ``since`` and ``until`` (UTC timestamps, inclusive) restrict the log
+    sources to an event-time range, e.g. the week before one cutoff when
+    scoring a single day.  The filters reach the Parquet scan, and they do
+    not change cleaning: copies share their event time, so a copy is never
+    cut off from its original.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, since: str | None = None,
+                 until: str | None = None):
         self.spark = prepare(spark)
         self.root = root
+        self.since = since
+        self.until = until
+
+    def _bounded(self, df: DataFrame, col: str) -> DataFrame:
+        if self.since is not None:
+            df = df.filter(F.col(col) >= F.lit(self.since).cast("timestamp"))
+        if self.until is not None:
+            df = df.filter(F.col(col) <= F.lit(self.until).cast("timestamp"))
+        return df
 
     def raw(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.root, name)
+        df = read_table(self.spark, self.root, name)
+        col = EVENT_TIME.get(name)
+        return self._bounded(df, col) if col else df
 
     # -- inventory and catalog -------------------------------------------
     @cached_property
@@ -84,7 +112,7 @@ class FleetData:
 
     @property
     def sel(self) -> DataFrame:
-        return self._sel[0]
+        return self._bounded(self._sel[0], "event_time")
 
     @property
     def sel_quarantine(self) -> DataFrame:
