@@ -164,7 +164,11 @@ def parse_kernel(kernel_raw: DataFrame, servers: DataFrame) -> DataFrame:
 
 def sel_rows(sel_raw: DataFrame, servers: DataFrame) -> DataFrame:
     """SEL records, one per record_id, parsed, with a reject reason."""
-    one = first_copy_per(sel_raw, "record_id", "received_at")
+    return sel_rows_parsed(first_copy_per(sel_raw, "record_id", "received_at"), servers)
+
+
+def sel_rows_parsed(one: DataFrame, servers: DataFrame) -> DataFrame:
+    """Parse SEL bodies and give each row its reject reason (null when usable)."""
     body = F.col("body")
     parsed = one.withColumn("_j", SEL.parse_body(body))
     ts = SEL.ts_of(F.col("_j.ts"))
@@ -180,15 +184,18 @@ def sel_rows(sel_raw: DataFrame, servers: DataFrame) -> DataFrame:
     return parsed.withColumn("reason", reason)
 
 
+def sel_good_columns(rows: DataFrame) -> DataFrame:
+    return rows.select("record_id", "server_id", "event_time", "received_at",
+                       F.col("_j.type").alias("sel_type"), F.col("_j.sensor").alias("sensor"),
+                       F.col("_j.event").alias("event"),
+                       F.lower(F.col("_j.severity")).alias("severity"),
+                       F.col("_j.asserted").alias("asserted"),
+                       F.to_date("event_time").alias("event_date"))
+
+
 def clean_sel(sel_raw: DataFrame, servers: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows = sel_rows(sel_raw, servers)
-    good = (rows.filter(F.col("reason").isNull())
-            .select("record_id", "server_id", "event_time", "received_at",
-                    F.col("_j.type").alias("sel_type"), F.col("_j.sensor").alias("sensor"),
-                    F.col("_j.event").alias("event"),
-                    F.lower(F.col("_j.severity")).alias("severity"),
-                    F.col("_j.asserted").alias("asserted"),
-                    F.to_date("event_time").alias("event_date")))
+    good = sel_good_columns(rows.filter(F.col("reason").isNull()))
     bad = rows.filter(F.col("reason").isNotNull()).select(
         "record_id", "server_id", "received_at", "body", "reason")
     return good, bad
