@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dramwatch.plans import (
     alerts, daily_counts, episodes, features, ingest_jobs, itemsets, labels, models, reliability,
     reports, sensors)
-from dramwatch.plans.fleet import FleetData
+from dramwatch.plans.fleet import FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
 
@@ -80,7 +80,7 @@ def sensor_window_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """The point-in-time feature table, written partitioned by cutoff date."""
-    data = FleetData(spark, root)
+    data = _stored(spark, root)
     table = features.with_cutoff(features.feature_table(data, features.grid_for(data)))
     path = run_dir(spark, "daily_feature_table")
     write_table(table.withColumn("cutoff_date", F.to_date("cutoff")), path, "cutoff_date")
@@ -91,6 +91,11 @@ def _data(spark: SparkSession, root: str) -> FleetData:
     return FleetData(spark, root)
 
 
+def _stored(spark: SparkSession, root: str) -> StoredFleetData:
+    """Clean every source once into the work folder for jobs that reuse them."""
+    return StoredFleetData.store(FleetData(spark, root), run_dir(spark, "clean_sources"))
+
+
 # -- ingest jobs -------------------------------------------------------------
 
 def ingest_ce_addresses(spark: SparkSession, root: str) -> DataFrame:
@@ -304,7 +309,7 @@ def _training_set(data: FleetData) -> DataFrame:
 
 def training_set(spark: SparkSession, root: str) -> DataFrame:
     """Features joined with labels, split by time; stored partitioned by split."""
-    table = features.with_cutoff(_training_set(_data(spark, root)))
+    table = features.with_cutoff(_training_set(_stored(spark, root)))
     path = run_dir(spark, "training_set")
     write_table(table, path, "split")
     return read_written(table, path)
@@ -351,7 +356,7 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def rule_based_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Baseline threshold alerts with per-server suppression; stored as a table."""
-    data = _data(spark, root)
+    data = _stored(spark, root)
     table = features.with_cutoff(alerts.rule_based_alerts(
         features.feature_table(data, features.grid_for(data))))
     path = run_dir(spark, "rule_based_alerts")
@@ -387,7 +392,7 @@ def fit_and_save_failure_model(spark: SparkSession, data: FleetData, rate: float
 
 def train_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit the failure classifier, save it with its features, score the test split."""
-    _, scored, _ = fit_and_save_failure_model(spark, _data(spark, root))
+    _, scored, _ = fit_and_save_failure_model(spark, _stored(spark, root))
     return features.with_cutoff(scored.select(*features.KEY, "score", "label"))
 
 
@@ -417,13 +422,13 @@ SCORING_CUTOFF = "2025-04-01 00:00:00"
 
 def score_failures(spark: SparkSession, root: str) -> DataFrame:
     """Daily risk table at one cutoff, from a freshly trained and saved model."""
-    path, _, _ = fit_and_save_failure_model(spark, _data(spark, root))
+    path, _, _ = fit_and_save_failure_model(spark, _stored(spark, root))
     return score_cutoff(spark, root, path, SCORING_CUTOFF)
 
 
 def time_to_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Hours left until failure, predicted for test samples that fail in the horizon."""
-    ts = _materialized_training_set(spark, _data(spark, root))
+    ts = _materialized_training_set(spark, _stored(spark, root))
     pos = ts.filter((F.col("label") == 1) & F.col("hours_to_failure").isNotNull())
     model = models.time_to_failure_pipeline().fit(pos.filter(F.col("split") == "train"))
     pred = model.transform(pos.filter(F.col("split") == "test"))
@@ -441,7 +446,7 @@ BACKTEST_TEST_DAYS = 14
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Retrain and evaluate the failure model at several successive split dates."""
     import datetime as dt
-    data = _data(spark, root)
+    data = _stored(spark, root)
     grid = features.grid_for(data)
     table = features.feature_table(data, grid).join(
         _labels(data).select(*features.KEY, "label", "hours_to_failure"), features.KEY)
@@ -494,6 +499,11 @@ def server_profiles(data: FleetData) -> DataFrame:
     return out.fillna({c: 0 for c in models.PROFILE_COLUMNS})
 
 
+def server_error_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per-server totals of CE, machine-check, kernel and BMC error signals."""
+    return server_profiles(_data(spark, root))
+
+
 def server_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Servers grouped into behaviour clusters by their error profiles.
 

@@ -131,3 +131,32 @@ class FleetData:
     def failures(self) -> DataFrame:
         """Memory failure events from the repair tickets."""
         return ingest.failure_events(self.raw("repair_tickets"))
+
+
+class StoredFleetData(FleetData):
+    """A FleetData whose cleaned corrected errors were written once and are read back.
+
+    The feature table uses the corrected errors in five branches; with
+    column pruning each branch would repeat the cleaning shuffle of the
+    largest table.  Storing the cleaned rows once in the work folder turns
+    that into one shuffle and one scan per branch.  The table is transient
+    and read whole, so it is not partitioned.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, ce_path: str,
+                 since: str | None = None, until: str | None = None):
+        super().__init__(spark, root, since, until)
+        self.ce_path = ce_path
+
+    @classmethod
+    def store(cls, data: FleetData, tables: str) -> "StoredFleetData":
+        from dramwatch.sources.sinks import write_table
+        path = f"{tables}/ce"
+        write_table(data.ce, path)
+        return cls(data.spark, data.root, path, data.since, data.until)
+
+    @cached_property
+    def _ce(self):
+        fresh = FleetData(self.spark, self.root, self.since, self.until)
+        stored = self.spark.read.schema(fresh.ce.schema).parquet(self.ce_path)
+        return self._bounded(stored, "collect_time"), fresh.ce_quarantine
