@@ -54,3 +54,75 @@ failures AS (
   WHERE lower(trim(category, {TRIM})) = 'memory' AND status <> 'cancelled'
   GROUP BY server_id, failure_time
 )"""
+
+# Kernel memory events, one per distinct (host, time, message) line.
+KERNEL_EVENTS = f"""
+kl AS (
+  SELECT min(line_id) AS line_id, lower(trim(hostname, {TRIM})) AS host, logged_at,
+         split_part(min(message), chr(10), 1) AS line
+  FROM kernel_lines GROUP BY lower(trim(hostname, {TRIM})), logged_at, message
+),
+kc AS (
+  SELECT *, CASE
+      WHEN starts_with(line, 'EDAC MC') AND contains(line, ' CE ') THEN 'edac_ce'
+      WHEN starts_with(line, 'EDAC MC') AND contains(line, ' UE ') THEN 'edac_ue'
+      WHEN starts_with(line, 'Memory failure:') THEN 'memory_failure'
+      WHEN contains(line, 'Machine check events logged') THEN 'mce_logged'
+      WHEN starts_with(line, 'Kernel panic') AND contains(lower(line), 'machine check') THEN 'mce_panic'
+    END AS event_class
+  FROM kl
+),
+kernel AS (
+  SELECT k.line_id, s.server_id, k.logged_at, k.event_class,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(nullif(regexp_extract(k.line, '^EDAC MC[0-9]+: ([0-9]+)', 1), '') AS INTEGER) END AS error_count,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(nullif(regexp_extract(k.line, 'channel:([0-9]+)', 1), '') AS INTEGER) END AS channel,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(nullif(regexp_extract(k.line, 'slot:([0-9]+)', 1), '') AS INTEGER) END AS slot,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(nullif(regexp_extract(k.line, 'rank:([0-9]+)', 1), '') AS INTEGER) END AS rank_id,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(('0x' || nullif(regexp_extract(k.line, 'row:0x([0-9a-fA-F]+)', 1), '')) AS INTEGER) END AS row_addr,
+    CASE WHEN k.event_class IN ('edac_ce', 'edac_ue') THEN TRY_CAST(('0x' || nullif(regexp_extract(k.line, 'col:0x([0-9a-fA-F]+)', 1), '')) AS INTEGER) END AS col_addr,
+    CASE WHEN k.event_class = 'memory_failure' THEN regexp_extract(k.line, '.*: (.*)$', 1) END AS recovery
+  FROM kc k JOIN servers s ON s.hostname = k.host
+  WHERE k.event_class IS NOT NULL
+)"""
+
+# BMC event-log rows that parse, one per record_id.
+SEL_EVENTS = """
+sel1 AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY record_id ORDER BY received_at) AS rn
+                 FROM sel_records) WHERE rn = 1
+),
+selj AS (
+  SELECT *, TRY_CAST(body AS JSON) AS j FROM sel1
+  WHERE body IS NOT NULL AND trim(body) <> ''
+),
+selt AS (
+  SELECT *, json_type(j, '$.ts') AS tt, j->>'$.ts' AS ts_text FROM selj
+  WHERE j IS NOT NULL AND json_type(j) = 'OBJECT'
+),
+selp AS (
+  SELECT *, CASE
+      WHEN tt = 'VARCHAR' AND regexp_matches(ts_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$')
+        THEN TRY_CAST(try_strptime(ts_text, '%Y-%m-%dT%H:%M:%SZ') AS TIMESTAMP) AT TIME ZONE 'UTC'
+      WHEN tt = 'VARCHAR' AND regexp_matches(ts_text, '^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$')
+        THEN TRY_CAST(try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AT TIME ZONE 'UTC'
+      WHEN tt IN ('UBIGINT', 'BIGINT', 'DOUBLE', 'INTEGER', 'UINTEGER')
+        THEN make_timestamptz(CAST(round(CAST(ts_text AS DOUBLE) * 1000000) AS BIGINT))
+    END AS event_time
+  FROM selt
+),
+sel AS (
+  SELECT p.record_id, p.server_id, p.event_time, p.received_at, p.j->>'$.type' AS sel_type,
+    p.j->>'$.sensor' AS sensor, p.j->>'$.event' AS event, lower(p.j->>'$.severity') AS severity,
+    TRY_CAST(p.j->'$.asserted' AS BOOLEAN) AS asserted,
+    CAST(timezone('UTC', p.event_time) AS DATE) AS event_date
+  FROM selp p WHERE p.event_time IS NOT NULL AND p.server_id IN (SELECT server_id FROM servers)
+)"""
+
+# Sensor readings without copies, failed reads voided.
+SENSORS = """
+sensors AS (
+  SELECT server_id, sensor, read_at,
+    CASE WHEN max(value) IS NULL OR isnan(max(value)) OR max(value) IN (-999.0, 255.0) THEN NULL
+         ELSE max(value) END AS value
+  FROM sensor_readings GROUP BY server_id, sensor, read_at
+)"""

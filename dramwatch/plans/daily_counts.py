@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dramwatch.oracle_sql import CLEAN_CE as _CLEAN_CE
+from dramwatch.oracle_sql import CLEAN_MCE, KERNEL_EVENTS, SEL_EVENTS
 from dramwatch.plans.fleet import FleetData
 
 
@@ -98,3 +99,40 @@ SELECT server_id, event_date, count(*)::BIGINT AS records, sum(error_count)::BIG
        max(collect_time) AS last_time
 FROM ce GROUP BY server_id, event_date
 """
+
+MCE_DAILY_COUNTS_SQL = f"""
+WITH {CLEAN_MCE}
+SELECT server_id, event_date, count(*)::BIGINT AS n_records,
+  count(*) FILTER (WHERE severity = 'corrected')::BIGINT AS n_corrected,
+  count(*) FILTER (WHERE severity = 'uncorrected')::BIGINT AS n_uncorrected,
+  count(*) FILTER (WHERE severity = 'deferred')::BIGINT AS n_deferred,
+  count(*) FILTER (WHERE severity = 'fatal')::BIGINT AS n_fatal,
+  count(*) FILTER (WHERE severity IS NULL)::BIGINT AS n_unknown,
+  count(*) FILTER (WHERE unit = 'memory')::BIGINT AS n_memory,
+  count(*) FILTER (WHERE unit = 'memory' AND severity <> 'corrected')::BIGINT AS n_memory_ue,
+  count(*) FILTER (WHERE uncorrected)::BIGINT AS n_status_uc
+FROM mce GROUP BY server_id, event_date
+"""
+
+KERNEL_DAILY_COUNTS_SQL = f"""
+WITH {KERNEL_EVENTS}
+SELECT server_id, CAST(timezone('UTC', logged_at) AS DATE) AS log_date,
+  coalesce(sum(coalesce(error_count, 1)) FILTER (WHERE event_class = 'edac_ce'), 0)::BIGINT AS ce_errors,
+  count(*) FILTER (WHERE event_class = 'edac_ue')::BIGINT AS ue_lines,
+  count(*) FILTER (WHERE event_class = 'memory_failure')::BIGINT AS memory_failures,
+  count(*) FILTER (WHERE event_class = 'memory_failure' AND recovery = 'Failed')::BIGINT AS recovery_failed,
+  count(*) FILTER (WHERE event_class = 'mce_logged')::BIGINT AS mce_logged,
+  count(*) FILTER (WHERE event_class = 'mce_panic')::BIGINT AS panics
+FROM kernel GROUP BY ALL
+"""
+
+SEL_DAILY_COUNTS_SQL = f"""
+WITH {SEL_EVENTS}
+SELECT server_id, event_date, count(*)::BIGINT AS n_memory,
+  count(*) FILTER (WHERE event = 'Correctable ECC logging limit reached')::BIGINT AS n_ecc_limit,
+  count(*) FILTER (WHERE event = 'Uncorrectable ECC')::BIGINT AS n_uncorrectable,
+  count(*) FILTER (WHERE event = 'Memory scrub failed')::BIGINT AS n_scrub_failed,
+  count(*) FILTER (WHERE severity = 'critical')::BIGINT AS n_critical
+FROM sel WHERE coalesce(asserted, true) AND sel_type = 'Memory'
+GROUP BY server_id, event_date
+"""

@@ -20,7 +20,7 @@ from dramwatch.operators.numbering import sequence_numbers
 from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES, TRIM
 from dramwatch.operators.quantiles import nearest_rank_percentiles
 from dramwatch.operators.topk import top_k
-from dramwatch.plans.features import day_index
+from dramwatch.plans.features import GRID_SQL, day_index
 from dramwatch.plans.fleet import FleetData
 from dramwatch.sources.ingest import first_copy_per
 
@@ -675,3 +675,15 @@ SELECT server_id, row_number() OVER (PARTITION BY server_id ORDER BY event_time,
   event_time, source, kind, error_count
 FROM ev
 """
+
+DAILY_FLEET_SUMMARY_SQL = f"""
+WITH {CLEAN_CE}, {CLEAN_MCE}, {FAILURES}, {GRID_SQL},
+days AS (SELECT cutoff, count(*) AS in_service FROM grid GROUP BY cutoff)
+SELECT d.cutoff, d.in_service::BIGINT AS in_service,
+  (SELECT count(DISTINCT server_id) FROM ce WHERE collect_time > d.cutoff - INTERVAL 1 DAY AND collect_time <= d.cutoff)::BIGINT AS ce_servers,
+  coalesce((SELECT sum(error_count) FROM ce WHERE collect_time > d.cutoff - INTERVAL 1 DAY AND collect_time <= d.cutoff), 0)::BIGINT AS ce_errors,
+  (SELECT count(DISTINCT server_id) FROM mce WHERE unit = 'memory' AND severity <> 'corrected'
+     AND collect_time > d.cutoff - INTERVAL 1 DAY AND collect_time <= d.cutoff)::BIGINT AS ue_servers,
+  (SELECT count(*) FROM failures WHERE failure_time > d.cutoff - INTERVAL 1 DAY AND failure_time <= d.cutoff)::BIGINT AS failures
+FROM days d
+"""
