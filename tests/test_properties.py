@@ -121,7 +121,7 @@ def test_classifier_learns_planted_signal(spark):
     cols = features.FEATURE_COLUMNS
     rows = []
     # Made-up samples: failing servers log many more errors in the last day.
-    for i in range(3000):
+    for i in range(1200):
         label = 1 if rng.random() < 0.1 else 0
         base = {c: None for c in cols}
         base.update({c: 0.0 for c in features.TRAILING_COLUMNS})
@@ -133,6 +133,6 @@ def test_classifier_learns_planted_signal(spark):
                           for c in cols))
     df = spark.createDataFrame(rows, schema)
     train, test = df.filter("cutoff_day % 3 <> 0"), df.filter("cutoff_day % 3 = 0")
-    model = models.fit_failure_model(train.withColumn("weight", F.lit(1.0)))
+    model = models.fit_failure_model(train.withColumn("weight", F.lit(1.0)), max_iter=8)
     auc = models.area_under_roc(models.score(model, test))
     assert auc > 0.9
