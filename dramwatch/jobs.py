@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, daily_counts, episodes, features, ingest_jobs, itemsets, labels, models, reliability,
-    reports, sensors)
+    alerts, daily_counts, episodes, features, incremental, ingest_jobs, itemsets, labels, models,
+    reliability, reports, sensors)
 from dramwatch.plans.fleet import FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -526,3 +526,17 @@ def precursor_itemsets(spark: SparkSession, root: str) -> DataFrame:
     """Error-kind combinations that frequently precede memory failures."""
     data = _data(spark, root)
     return itemsets.precursor_itemsets(data.failures, itemsets.event_kinds(data))
+
+
+# Arrival times of the incremental merge job: the table is built as known at
+# the first and brought up to date with rows arriving until the second.
+MERGE_FROM = "2025-03-20 00:00:00"
+MERGE_TO = "2025-04-10 00:00:00"
+
+
+def incremental_feature_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Feature table built from rows arrived by one time, then upserted with later arrivals."""
+    path = run_dir(spark, "feature_table")
+    incremental.build_feature_table(spark, root, path, MERGE_FROM)
+    incremental.merge_late_rows(spark, root, path, MERGE_FROM, MERGE_TO)
+    return incremental.read_feature_table(spark, path)

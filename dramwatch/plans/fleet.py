@@ -23,6 +23,15 @@ GRID_END = "2025-04-01 00:00:00"
 DATA_END = "2025-04-01 00:00:00"
 
 
+# Arrival-time column of each log table, used to rebuild a table as of an arrival time.
+ARRIVAL_TIME = {
+    "ce_addresses": "ingested_at",
+    "mce_records": "ingested_at",
+    "kernel_lines": "ingested_at",
+    "sel_records": "received_at",
+    "sensor_readings": "read_at",
+}
+
 # Event-time column of each log table, used to bound a run to a time range.
 EVENT_TIME = {
     "ce_addresses": "collect_time",
@@ -43,11 +52,14 @@ class FleetData:
     """
 
     def __init__(self, spark: SparkSession, root: str, since: str | None = None,
-                 until: str | None = None):
+                 until: str | None = None, arrived_after: str | None = None,
+                 arrived_until: str | None = None):
         self.spark = prepare(spark)
         self.root = root
         self.since = since
         self.until = until
+        self.arrived_after = arrived_after
+        self.arrived_until = arrived_until
 
     def _bounded(self, df: DataFrame, col: str) -> DataFrame:
         if self.since is not None:
@@ -58,6 +70,11 @@ class FleetData:
 
     def raw(self, name: str) -> DataFrame:
         df = read_table(self.spark, self.root, name)
+        arrival = ARRIVAL_TIME.get(name)
+        if arrival and self.arrived_after is not None:
+            df = df.filter(F.col(arrival) > F.lit(self.arrived_after).cast("timestamp"))
+        if arrival and self.arrived_until is not None:
+            df = df.filter(F.col(arrival) <= F.lit(self.arrived_until).cast("timestamp"))
         col = EVENT_TIME.get(name)
         return self._bounded(df, col) if col else df
 
