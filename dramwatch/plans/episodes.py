@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dramwatch.functions.timecols import (
-    US_PER_DAY, US_PER_HOUR, floor_bucket, hours_between, micros, parse_duration_us)
+    US_PER_HOUR, floor_bucket, hours_between, micros, parse_duration_us)
 from dramwatch.operators.sessions import number_gap_sessions, number_runs
 from dramwatch.oracle_sql import CLEAN_CE, FAILURES
 from dramwatch.plans.fleet import FleetData

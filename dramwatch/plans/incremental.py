@@ -21,7 +21,6 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dramwatch.functions.timecols import US_PER_DAY
 from dramwatch.plans import features
 from dramwatch.plans.features import FEATURE_COLUMNS, KEY, day_index
 from dramwatch.plans.fleet import FleetData
