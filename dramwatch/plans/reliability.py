@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dramwatch.functions.timecols import (
-    US_PER_DAY, US_PER_HOUR, hours_between, micros, parse_duration_us, ts_literal)
+    US_PER_DAY, US_PER_HOUR, floor_div, hours_between, micros, parse_duration_us, ts_literal)
 from dramwatch.operators.rangejoin import join_in_window
 from dramwatch.operators.survival import kaplan_meier
 from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES
@@ -100,18 +100,56 @@ def repair_effect(data: FleetData, window="7 days", end: str = DATA_END) -> Data
                       .alias("complete_after"))
 
 
+CELL = ["dimm_slot", "rank_id", "bank_id", "row_addr", "col_addr"]
+
+
 def ue_precursor_counts(data: FleetData) -> DataFrame:
-    """Corrected errors in the 24 and 72 hours before each uncorrected memory error."""
+    """Corrected errors in the 24 and 72 hours before each uncorrected memory error.
+
+    A storming server can log many uncorrected errors and huge numbers of
+    corrected ones, so pairing each anchor with raw rows would multiply the
+    storm.  Whole hours inside a window are read from per-(server, hour,
+    cell) aggregates -- a storm on a few cells collapses to a few rows per
+    hour -- and raw rows are only joined for the three hours the window
+    edges cut (at t - 72h, t - 24h and t).
+    """
     ue = data.memory_ue.select("record_id", "server_id",
                                F.col("collect_time").alias("ue_time"), "error_code")
-    pairs = _window_stats(ue, data.ce, "ue_time", 72 * US_PER_HOUR, 0)
-    in24 = micros("collect_time") >= micros("ue_time") - F.lit(24 * US_PER_HOUR)
-    cell = F.struct("dimm_slot", "rank_id", "bank_id", "row_addr", "col_addr")
+    ce = data.ce.select("server_id", "collect_time", *CELL, "error_count") \
+        .withColumn("_h", floor_div(micros("collect_time"), US_PER_HOUR))
+    t = micros("ue_time")
+    h72, h24 = 72 * US_PER_HOUR, 24 * US_PER_HOUR
+    edge_hours = F.array_distinct(F.array(floor_div(t - F.lit(h72), US_PER_HOUR),
+                                          floor_div(t - F.lit(h24), US_PER_HOUR),
+                                          floor_div(t, US_PER_HOUR)))
+    anchors = ue.select("record_id", "server_id", "ue_time")
+    # Raw rows in the edge hours, with exact bounds.
+    edges = anchors.withColumn("_h", F.explode(edge_hours)).join(ce, ["server_id", "_h"])
+    r_us = micros("collect_time")
+    edges = edges.filter((r_us >= t - F.lit(h72)) & (r_us < t)).select(
+        "record_id", *CELL, F.lit(1).cast("long").alias("_r"),
+        F.col("error_count").cast("long").alias("_e"),
+        (r_us >= t - F.lit(h24)).alias("_in24"))
+    # Whole hours strictly between the edges, from per-cell hourly aggregates.
+    cells = ce.groupBy("server_id", "_h", *CELL).agg(
+        F.count(F.lit(1)).alias("_r"), F.sum("error_count").cast("long").alias("_e"))
+    first_full = floor_div(t - F.lit(h72), US_PER_HOUR) + F.lit(1)
+    last_full = floor_div(t, US_PER_HOUR) - F.lit(1)
+    cut24 = floor_div(t - F.lit(h24), US_PER_HOUR)
+    full = (anchors.withColumn("_first", first_full).withColumn("_last", last_full)
+            .filter(F.col("_first") <= F.col("_last"))
+            .withColumn("_cut24", cut24)
+            .withColumn("_h", F.explode(F.sequence("_first", "_last")))
+            .filter(F.col("_h") != F.col("_cut24"))
+            .join(cells, ["server_id", "_h"])
+            .select("record_id", *CELL, "_r", "_e", (F.col("_h") > F.col("_cut24"))
+                    .alias("_in24")))
+    pairs = edges.unionByName(full)
+    cell = F.struct(*CELL)
     stats = (pairs.groupBy("record_id")
-             .agg(F.count_if(in24).alias("records_24h"),
-                  F.sum(F.when(in24, F.col("error_count"))).alias("errors_24h"),
-                  F.count(F.lit(1)).alias("records_72h"),
-                  F.sum("error_count").alias("errors_72h"),
+             .agg(F.sum(F.when(F.col("_in24"), F.col("_r"))).alias("records_24h"),
+                  F.sum(F.when(F.col("_in24"), F.col("_e"))).alias("errors_24h"),
+                  F.sum("_r").alias("records_72h"), F.sum("_e").alias("errors_72h"),
                   F.countDistinct(cell).alias("cells_72h")))
     cols = ["records_24h", "errors_24h", "records_72h", "errors_72h", "cells_72h"]
     return (ue.join(stats, "record_id", "left").fillna({c: 0 for c in cols})
