@@ -65,12 +65,15 @@ def temperature_error_correlation(data: FleetData) -> DataFrame:
             .groupBy("server_id", "hour").agg(F.sum("error_count").alias("_y")))
     joined = hourly.join(errs, ["server_id", "hour"], "left") \
         .withColumn("y", F.coalesce("_y", F.lit(0)).cast("double"))
+    # Pearson's r as covariance over the product of standard deviations;
+    # built-in corr divides by zero (an error under ANSI) for flat series.
     stats = (joined.groupBy("server_id")
-             .agg(F.count(F.lit(1)).alias("n_hours"), F.corr("x", "y").alias("_corr"),
+             .agg(F.count(F.lit(1)).alias("n_hours"), F.covar_pop("x", "y").alias("_cov"),
                   F.stddev_pop("x").alias("_sx"), F.stddev_pop("y").alias("_sy"),
                   F.avg("x").alias("mean_temp"), F.sum("y").cast("long").alias("errors")))
     ok = (F.col("n_hours") >= 3) & (F.col("_sx") > 0) & (F.col("_sy") > 0)
-    return stats.select("server_id", "n_hours", F.when(ok, F.col("_corr")).alias("corr"),
+    r = F.try_divide(F.col("_cov"), F.col("_sx") * F.col("_sy"))
+    return stats.select("server_id", "n_hours", F.when(ok, r).alias("corr"),
                         "mean_temp", "errors")
 
 
