@@ -13,14 +13,23 @@ from pyspark.sql import DataFrame
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] | str | None = None,
-                mode: str = "overwrite") -> str:
-    """Write ``df`` to ``path``; ``overwrite`` replaces only the partitions present."""
+                mode: str = "overwrite", cluster_by: Sequence[str] = ()) -> str:
+    """Write ``df`` to ``path``; ``overwrite`` replaces only the partitions present.
+
+    ``cluster_by`` range-partitions the rows by (partition columns, cluster
+    columns) first: each task then writes a few consecutive partition values
+    in sorted files, and a very large partition value (a storm day) is split
+    over several tasks by the cluster column instead of landing in one.
+    """
     if isinstance(partition_by, str):
         partition_by = [partition_by]
-    if partition_by:
+    if partition_by and cluster_by:
+        df = df.repartitionByRange(*partition_by, *cluster_by) \
+            .sortWithinPartitions(*partition_by, *cluster_by)
+    elif partition_by:
         # Sorting inside each task (no shuffle) lets a task write one
         # partition value after another instead of keeping many files open;
-        # a repartition by date would put a whole day into one task.
+        # a repartition by date alone would put a whole day into one task.
         df = df.sortWithinPartitions(*partition_by)
     writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
     if partition_by:
