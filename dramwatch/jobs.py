@@ -430,7 +430,13 @@ def time_to_failure_model(spark: SparkSession, root: str) -> DataFrame:
     """Hours left until failure, predicted for test samples that fail in the horizon."""
     ts = _materialized_training_set(spark, _stored(spark, root))
     pos = ts.filter((F.col("label") == 1) & F.col("hours_to_failure").isNotNull())
-    model = models.time_to_failure_pipeline().fit(pos.filter(F.col("split") == "train"))
+    train = pos.filter(F.col("split") == "train")
+    if train.isEmpty():
+        # No failing samples to learn from: an empty result, same columns.
+        return spark.createDataFrame(
+            [], "server_id bigint, cutoff timestamp, hours_to_failure double, "
+                "predicted_hours double, abs_error_hours double")
+    model = models.time_to_failure_pipeline().fit(train)
     pred = model.transform(pos.filter(F.col("split") == "test"))
     return features.with_cutoff(pred.select(
         *features.KEY, "hours_to_failure", F.col("prediction").alias("predicted_hours"),
