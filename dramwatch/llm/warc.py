@@ -33,6 +33,7 @@ _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|h
                      r"blockquote|pre|title|hr)\b[^>]*>", re.I)
 _TAG = re.compile(r"<[^<>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
+_CHUNK = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 _LINES = re.compile(r" ?\n[ \n]*")
 
 
@@ -72,13 +73,10 @@ def _get(headers: dict[str, str], name: str) -> str | None:
 def _payload(headers: dict[str, str], body: bytes) -> bytes:
     """The page as sent, without transfer chunks and compression."""
     if "chunked" in (_get(headers, "transfer-encoding") or "").lower():
-        parts, rest = [], body
-        while m := re.match(rb"\s*([0-9A-Fa-f]+)[^\n]*\n", rest):
-            size = int(m[1], 16)
-            if not size:
-                break
-            parts.append(rest[m.end():m.end() + size])
-            rest = rest[m.end() + size:]
+        parts, at = [], 0
+        while (m := _CHUNK.match(body, at)) and (size := int(m[1], 16)):
+            at = m.end() + size
+            parts.append(body[m.end():at])
         body = b"".join(parts) or body
     coding = (_get(headers, "content-encoding") or "").lower()
     try:
