@@ -115,15 +115,18 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text: str = "text
     found = store(rows.mapInArrow(_paths_of, "anchor long, path long, id long, first int, edges int"),
                   "passage-paths")
     # Anchors of several documents; where all follow one path nothing branches.
-    shared = (found.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"))
-              .where("least < most").select("anchor"))
+    # These summaries are stored before they are joined: Spark can split the rows
+    # of a very common passage over tasks only if neither side is aggregated there.
+    shared = store(found.groupBy("anchor").agg(F.min("id").alias("least"), F.max("id").alias("most"))
+                   .where("least < most").select("anchor"), "passage-anchors")
     met = store(found.join(shared, "anchor"), "passage-met")
-    sources = met.groupBy("anchor", "path").agg(F.min("id").alias("source"))
-    forks = sources.groupBy("anchor").agg(F.count("*").alias("ways"))
-    judged = met.join(sources, ["anchor", "path"]).join(forks, "anchor")
+    sources = store(met.groupBy("anchor", "path").agg(F.min("id").alias("source")), "passage-sources")
+    forks = store(sources.groupBy("anchor").agg(F.count("*").alias("ways")).where("ways > 1")
+                  .select("anchor"), "passage-forks")
+    judged = met.join(sources, ["anchor", "path"])
     whole = judged.where("id > source").select(
         "id", "first", (F.col("first") + F.col("edges") + WINDOW - 1).alias("end"))
-    branching = (judged.where("id = source and ways > 1").groupBy("id")
+    branching = (judged.where("id = source").join(forks, "anchor").groupBy("id")
                  .agg(F.collect_list(F.struct("anchor", "first", "edges")).alias("branching")))
     edges = (rows.join(branching, "id", "left")
              .mapInArrow(_edges_of, "anchor long, edge long, id long, first int"))
