@@ -25,9 +25,8 @@ from dramwatch.llm.texts import whole_text
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 
-BLOCK_BITS = 8
-BLOCK_MASK = (1 << BLOCK_BITS) - 1
-CACHE_ENTRIES = 400_000
+BITS = [1 << i for i in range(1024)]   # enough for ranks below 262,144
+CACHE_ENTRIES = 1_000_000
 
 
 def parse_ranks(data: bytes) -> dict[bytes, int]:
@@ -36,77 +35,72 @@ def parse_ranks(data: bytes) -> dict[bytes, int]:
             for token, rank in (line.split() for line in data.splitlines() if line.strip())}
 
 
-class RankQueue:
-    """Positions waiting to be merged, lowest rank first and leftmost first within a rank."""
-
-    __slots__ = ("buckets", "blocks", "summary")
-
-    def __init__(self) -> None:
-        self.buckets: dict[int, list[int]] = {}
-        self.blocks: dict[int, int] = {}
-        self.summary = 0
-
-    def push(self, rank: int, position: int) -> None:
-        bucket = self.buckets.get(rank)
-        if bucket is not None:
-            heappush(bucket, position)
-            return
-        self.buckets[rank] = [position]
-        block = rank >> BLOCK_BITS
-        self.blocks[block] = self.blocks.get(block, 0) | 1 << (rank & BLOCK_MASK)
-        self.summary |= 1 << block
-
-    def pop(self) -> tuple[int, int]:
-        block = (self.summary & -self.summary).bit_length() - 1
-        bits = self.blocks[block]
-        lowest = bits & -bits
-        rank = block << BLOCK_BITS | lowest.bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            self.blocks[block] = bits = bits ^ lowest
-            if not bits:
-                self.summary &= self.summary - 1
-        return rank, position
-
-
 def merge(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """Token ids of one pre-token."""
-    whole = ranks.get(piece)
+    """Token ids of one pre-token.
+
+    ``buckets`` has the positions of queued pairs by rank, ``blocks`` a bit for
+    each non-empty bucket, in blocks of 256 ranks, and ``summary`` a bit for each
+    non-empty block.  The queue is written out in place, since calls to it would
+    take half the time.
+    """
+    rank_of = ranks.get
+    whole = rank_of(piece)
     if whole is not None:
         return [whole]
     n = len(piece)
     after = list(range(1, n + 1))     # start of the token that follows, by token start
     before = list(range(-1, n))       # start of the token before, by token start
     queued = [-1] * (n + 1)           # rank of the pair that starts here
-    queue = RankQueue()
-    push, rank_of = queue.push, ranks.get
+    buckets: dict[int, list[int]] = {}
+    blocks: dict[int, int] = {}
+    summary = 0
     for i in range(n - 1):
         rank = rank_of(piece[i:i + 2])
         if rank is not None:
             queued[i] = rank
-            push(rank, i)
-    while queue.summary:
-        rank, i = queue.pop()
+            if rank in buckets:
+                buckets[rank].append(i)
+            else:
+                buckets[rank] = [i]
+                block = rank >> 8
+                blocks[block] = blocks.get(block, 0) | BITS[rank & 255]
+                summary |= BITS[block]
+    while summary:
+        block = (summary & -summary).bit_length() - 1
+        bits = blocks[block]
+        lowest = bits & -bits
+        rank = block << 8 | lowest.bit_length() - 1
+        bucket = buckets[rank]
+        if len(bucket) > 1:
+            i = heappop(bucket)
+        else:
+            i = bucket[0]
+            del buckets[rank]
+            blocks[block] = bits = bits ^ lowest
+            if not bits:
+                summary ^= BITS[block]
         if queued[i] != rank:
             continue
         gone = after[i]
         end = after[i] = after[gone]
-        queued[gone] = -1
+        queued[gone] = queued[i] = -1
         before[end] = i
-        queued[i] = -1
-        if end < n:
-            rank = rank_of(piece[i:after[end]])
-            if rank is not None:
-                queued[i] = rank
-                push(rank, i)
         left = before[i]
-        if left >= 0:
-            rank = rank_of(piece[left:end])
-            queued[left] = -1 if rank is None else rank
-            if rank is not None:
-                push(rank, left)
+        for at, to in ((i, after[end]) if end < n else (-1, 0), (left, end)):
+            if at < 0:
+                continue
+            rank = rank_of(piece[at:to])
+            if rank is None:
+                queued[at] = -1
+                continue
+            queued[at] = rank
+            if rank in buckets:
+                heappush(buckets[rank], at)
+            else:
+                buckets[rank] = [at]
+                block = rank >> 8
+                blocks[block] = blocks.get(block, 0) | BITS[rank & 255]
+                summary |= BITS[block]
     ids, i = [], 0
     while i < n:
         ids.append(ranks[piece[i:after[i]]])
@@ -120,13 +114,15 @@ class Encoder(dict):
     def __init__(self, ranks: dict[bytes, int]) -> None:
         super().__init__()
         self.ranks = ranks
+        self.older: dict[str, tuple[int, ...]] = {}
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.tokens = sorted(ranks, key=ranks.get)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) >= CACHE_ENTRIES:
+        if 2 * len(self) >= CACHE_ENTRIES:   # words not met again for long are forgotten
+            self.older = dict(self)
             self.clear()
-        ids = tuple(merge(piece.encode(), self.ranks))
+        ids = self.older.get(piece) or tuple(merge(piece.encode(), self.ranks))
         if len(piece) <= 64:
             self[piece] = ids
         return ids
