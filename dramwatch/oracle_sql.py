@@ -45,6 +45,13 @@ mce AS (
   WHERE g.rn = 1
 )"""
 
+# The same without the check of the status register.
+LOGGED_MCE = CLEAN_MCE.replace(
+    """
+    AND regexp_matches(m.status_raw, '^0[xX][0-9a-fA-F]{16}$')""", "").replace(
+    """,
+         (('0x' || substr(g.status_raw, 3, 2))::INTEGER & 32) <> 0 AS uncorrected""", "")
+
 # Memory failure events from repair tickets.
 FAILURES = f"""
 failures AS (

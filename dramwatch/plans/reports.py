@@ -17,12 +17,12 @@ from dramwatch.functions.templates import mask_message
 from dramwatch.functions.timecols import (
     US_PER_DAY, US_PER_HOUR, floor_bucket, micros, seconds_between, hours_between)
 from dramwatch.operators.numbering import sequence_numbers
-from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES, TRIM
+from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES, LOGGED_MCE, TRIM
 from dramwatch.operators.quantiles import nearest_rank_percentiles
 from dramwatch.operators.topk import top_k
 from dramwatch.plans.features import GRID_SQL, day_index
 from dramwatch.plans.fleet import FleetData
-from dramwatch.sources.ingest import first_copy_per
+from dramwatch.sources.ingest import first_copy_per, logged_mce
 
 
 def _flag(df: DataFrame, name: str) -> DataFrame:
@@ -395,7 +395,8 @@ def unified_error_timeline(data: FleetData) -> DataFrame:
                         F.lit("ce").alias("source"), F.lit("corrected").alias("kind"),
                         "error_count", "dimm_slot", "rank_id", "bank_id", "row_addr",
                         "col_addr", "device_id", F.lit(None).cast("long").alias("record_id"))
-    mce = data.mce.select("server_id", F.col("collect_time").alias("event_time"),
+    logged = logged_mce(data.raw("mce_records"), data.servers, data.error_codes)
+    mce = logged.select("server_id", F.col("collect_time").alias("event_time"),
                           F.lit("mce").alias("source"),
                           F.coalesce("severity", F.lit("unknown")).alias("kind"),
                           F.lit(1).alias("error_count"), *[null_int.alias(c) for c in
@@ -407,7 +408,7 @@ def unified_error_timeline(data: FleetData) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in
              ["event_time", "source", "dimm_slot", "rank_id", "bank_id", "row_addr", "col_addr",
               "device_id", "error_count", "record_id"]]
-    numbered = sequence_numbers(events, ["server_id"], floor_bucket("event_time", US_PER_HOUR),
+    numbered = sequence_numbers(events, ["server_id"], floor_bucket("event_time", 60_000_000),
                                 order)
     return numbered.select("server_id", "seq", "event_time", "source", "kind", "error_count")
 
@@ -661,7 +662,7 @@ FROM d
 """
 
 UNIFIED_ERROR_TIMELINE_SQL = f"""
-WITH {CLEAN_CE}, {CLEAN_MCE},
+WITH {CLEAN_CE}, {LOGGED_MCE},
 ev AS (
   SELECT server_id, collect_time AS event_time, 'ce' AS source, 'corrected' AS kind, error_count,
          dimm_slot, rank_id, bank_id, row_addr, col_addr, device_id, NULL::BIGINT AS record_id FROM ce

@@ -77,14 +77,15 @@ def clean_ce(ce_raw: DataFrame, servers: DataFrame) -> tuple[DataFrame, DataFram
     """Clean corrected-error address records.
 
     Copies (equal in every column but ``ingested_at``, nulls equal) collapse
-    to one row with the earliest arrival.  The grouping key spans every
-    column, so one server's storm spreads over all shuffle partitions instead
-    of landing in one.
+    to one row with the earliest arrival.  They are folded before the join to
+    the inventory: grouping after it would reuse the join's partitioning by
+    serial number and gather one server's storm in one task.
     """
     rows = ce_rows(ce_raw, servers)
-    good = (rows.filter(F.col("reason").isNull())
-            .groupBy("server_id", *CE_RECORD_COLUMNS)
-            .agg(F.min("ingested_at").alias("ingested_at"))
+    records = (ce_raw.withColumn("serial_number", clean_serial("serial_number"))
+               .filter(~is_clock_reset("collect_time") & (F.col("error_count") >= 1))
+               .groupBy(*CE_RECORD_COLUMNS).agg(F.min("ingested_at").alias("ingested_at")))
+    good = (records.join(serial_index(servers).filter(F.col("server_id").isNotNull()), "serial_number")
             .withColumn("event_date", F.to_date("collect_time"))
             .select(*CE_COLUMNS))
     bad = rows.filter(F.col("reason").isNotNull())
@@ -110,6 +111,14 @@ def first_copy_per(df: DataFrame, key: str, order_col: str) -> DataFrame:
     return picked.select(key, *[F.col(f"_first.{c}").alias(c) for c in [order_col, *others]])
 
 
+def logged_mce(mce_raw: DataFrame, servers: DataFrame, error_codes: DataFrame) -> DataFrame:
+    """Every machine check of a known server, also those whose status register can't be read."""
+    rows = mce_rows(mce_raw, servers).filter(
+        F.coalesce("reason", F.lit("malformed_status")) == "malformed_status").drop("reason")
+    catalog = F.broadcast(error_codes.select(F.col("code").alias("error_code"), "severity"))
+    return first_copy_per(rows, "record_id", "ingested_at").join(catalog, "error_code", "left")
+
+
 def clean_mce(mce_raw: DataFrame, servers: DataFrame,
               error_codes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Machine-check records: one row per record_id, decoded and catalogued."""

@@ -1,4 +1,4 @@
-from conftest import assert_same_rows
+from comparison import assert_same_rows
 
 from dramwatch import jobs
 from dramwatch.plans import daily_counts

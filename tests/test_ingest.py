@@ -1,7 +1,7 @@
 import os
 
 import pytest
-from conftest import assert_same_rows, data_root
+from comparison import assert_same_rows, data_root
 from pyspark.sql import functions as F
 
 from dramwatch import jobs
