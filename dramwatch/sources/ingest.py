@@ -144,21 +144,23 @@ def is_memory_ue(unit: str = "unit", severity: str = "severity"):
     return (F.col(unit) == "memory") & (F.col(severity) != "corrected")
 
 
-def parse_kernel(kernel_raw: DataFrame, servers: DataFrame) -> DataFrame:
+def parse_kernel(kernel_raw: DataFrame, servers: DataFrame,
+                 fold_copies: bool = True) -> DataFrame:
     """Memory events from kernel lines, one row per distinct line.
 
     Lines resent under a new line_id (same host, time and message) count once
-    with the smallest line_id.  Lines of unknown hosts and lines that are not
-    memory events are left out.
+    with the smallest line_id, unless ``fold_copies`` is off.  Lines of unknown
+    hosts and lines that are not memory events are left out.
     """
     keyed = (kernel_raw.select("line_id", "hostname", "logged_at", "message")
              .withColumn("_host", clean_hostname("hostname"))
              .withColumn("_line", K.first_line(F.col("message")))
              .withColumn("event_class", K.event_class(F.col("_line")))
              .filter(F.col("event_class").isNotNull()))
-    distinct = (keyed.groupBy("_host", "logged_at", "message")
-                .agg(F.min(F.struct("line_id", "_line", "event_class")).alias("_f"))
-                .select("_host", "logged_at", "_f.*"))
+    distinct = keyed if not fold_copies else (
+        keyed.groupBy("_host", "logged_at", "message")
+        .agg(F.min(F.struct("line_id", "_line", "event_class")).alias("_f"))
+        .select("_host", "logged_at", "_f.*"))
     resolved = distinct.join(hostname_index(servers), "_host", "inner")
     line = F.col("_line")
     fields = K.edac_fields(line)

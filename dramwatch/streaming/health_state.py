@@ -1,13 +1,11 @@
 """A live per-server health record, upserted as errors stream in.
 
 Corrected errors and machine checks are cleaned as their ingest jobs do and
-merged into one stream of per-server increments.  Each micro-batch is
-reduced to one increment per server and merged into the state table, which
-is partitioned by a hash bucket of server_id: only the buckets a batch
-touches are rewritten (dynamic partition overwrite).  Every state row
-records the last batch merged into it, so a batch replayed after a failure
-is not counted twice.  Late rows are never dropped: the state is a sum over
-all rows, whenever they arrive.
+merged into one stream of per-server increments.  Each micro-batch adds its
+increments to the state the previous batch left and stores the result as a
+new version (one small row per server), so a batch that fails half-way and is
+replayed loses and repeats nothing.  Late rows are never dropped: the state is
+a sum over all rows, whenever they arrive.
 """
 
 from __future__ import annotations
@@ -16,16 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from dramwatch.session import ensure_checkpoint_dir
 from dramwatch.sources import ingest, schemas
 from dramwatch.streaming.common import read_landing, to_batches
 from dramwatch.streaming.jobs import _clean_mce
+from dramwatch.streaming.versions import VersionedTable
 
-STATE_COLUMNS = ["server_id", "ce_records", "ce_errors", "first_ce", "last_ce", "mce_records",
-                 "memory_ue", "last_ue"]
 STATE_SCHEMA = ("server_id bigint, ce_records bigint, ce_errors bigint, first_ce timestamp, "
-                "last_ce timestamp, mce_records bigint, memory_ue bigint, last_ue timestamp, "
-                "applied_batch bigint, bucket int")
+                "last_ce timestamp, mce_records bigint, memory_ue bigint, last_ue timestamp")
 
 
 def _increments(spark, ce_source, mce_source, servers, error_codes, max_files) -> DataFrame:
@@ -53,65 +48,26 @@ def _increments(spark, ce_source, mce_source, servers, error_codes, max_files) -
     return ce.unionByName(mce)
 
 
-def _read_state(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(STATE_SCHEMA).parquet(path)
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return spark.createDataFrame([], STATE_SCHEMA)
-        raise
-
-
-def merge_increments(batch: DataFrame, batch_id: int, state_path: str,
-                     buckets: int) -> None:
-    """Merge one micro-batch of increments into the bucketed state table."""
-    spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
-    upd = (batch.groupBy("server_id")
-           .agg(F.sum("ce_records").alias("ce_records"), F.sum("ce_errors").alias("ce_errors"),
-                F.min("first_ce").alias("first_ce"), F.max("last_ce").alias("last_ce"),
-                F.sum("mce_records").alias("mce_records"), F.sum("memory_ue").alias("memory_ue"),
-                F.max("last_ue").alias("last_ue"))
-           .withColumn("bucket", F.pmod(F.xxhash64("server_id"), F.lit(buckets)).cast("int")))
-    touched = upd.select("bucket").distinct()
-    old = _read_state(spark, state_path).join(touched, "bucket", "left_semi")
-    o, u = old.alias("o"), upd.alias("u")
-    joined = o.join(u, ["server_id", "bucket"], "full_outer")
-    fresh = F.col("u.ce_records").isNotNull() & (
-        F.col("o.applied_batch").isNull() | (F.col("o.applied_batch") < F.lit(batch_id)))
-
-    def add(c):
-        return F.when(fresh, F.coalesce(F.col(f"o.{c}"), F.lit(0)) + F.col(f"u.{c}")) \
-            .otherwise(F.col(f"o.{c}"))
-
-    def pick(c, fn):
-        return F.when(fresh, fn(F.col(f"o.{c}"), F.col(f"u.{c}"))).otherwise(F.col(f"o.{c}"))
-
-    merged = joined.select(
-        "server_id", add("ce_records").cast("long").alias("ce_records"),
-        add("ce_errors").cast("long").alias("ce_errors"),
-        pick("first_ce", F.least).alias("first_ce"), pick("last_ce", F.greatest).alias("last_ce"),
-        add("mce_records").cast("long").alias("mce_records"),
-        add("memory_ue").cast("long").alias("memory_ue"),
-        pick("last_ue", F.greatest).alias("last_ue"),
-        F.when(fresh, F.lit(batch_id)).otherwise(F.col("o.applied_batch"))
-        .cast("long").alias("applied_batch"), "bucket")
-    # The merge reads the buckets it rewrites, so its result is checkpointed
-    # (to the shared checkpoint folder) before the old files are replaced.
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(state_path))
+def merge_increments(batch: DataFrame, batch_id: int, state: VersionedTable) -> None:
+    """Add one micro-batch of increments to the state of the batch before."""
+    merged = state.before(batch.sparkSession, batch_id).unionByName(batch)
+    sums = [F.sum(c).cast("long").alias(c)
+            for c in ["ce_records", "ce_errors", "mce_records", "memory_ue"]]
+    state.write(merged.groupBy("server_id").agg(
+        *sums, F.min("first_ce").alias("first_ce"), F.max("last_ce").alias("last_ce"),
+        F.max("last_ue").alias("last_ue")), batch_id)
 
 
 def server_health_stream(spark: SparkSession, ce_source: str, mce_source: str,
                          servers: DataFrame, error_codes: DataFrame, state_path: str,
-                         checkpoint: str, buckets: int = 64, available_now: bool = True,
+                         checkpoint: str, available_now: bool = True,
                          max_files: int | None = None) -> StreamingQuery:
     inc = _increments(spark, ce_source, mce_source, servers, error_codes, max_files)
-    return to_batches(inc, lambda b, i: merge_increments(b, i, state_path, buckets), checkpoint,
+    state = VersionedTable(state_path, STATE_SCHEMA)
+    return to_batches(inc, lambda b, i: merge_increments(b, i, state), checkpoint,
                       available_now=available_now)
 
 
 def read_state(spark: SparkSession, state_path: str) -> DataFrame:
     """The current health record of every server seen so far."""
-    return _read_state(spark, state_path).select(*STATE_COLUMNS)
+    return VersionedTable(state_path, STATE_SCHEMA).latest(spark)

@@ -1,9 +1,10 @@
 """The streaming jobs.
 
 Arrival order is the order in which files land.  Each job cleans rows with
-the same expressions as the batch ingest jobs; copies are recognised within
-a bounded time (``dropDuplicatesWithinWatermark``), which keeps dedup state
-proportional to the rows of that time span instead of the whole history.
+the same expressions as the batch ingest jobs.  Ingest jobs drop a row as a
+copy only within a limited time of its first arrival (``RecentCopies``); each
+micro-batch replaces its own ``batch_id`` partitions, so a batch replayed
+after a failure adds nothing twice.
 """
 
 from __future__ import annotations
@@ -11,10 +12,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from dramwatch.functions import kernel as K
 from dramwatch.sources import ingest, schemas
+from dramwatch.sources.sinks import write_table
 from dramwatch.streaming.common import read_landing, to_batches, to_table
+from dramwatch.streaming.copies import RecentCopies
+
+
+def _key_types(schema: StructType, names: list[str]) -> dict[str, str]:
+    return {name: schema[name].dataType.simpleString() for name in names}
+
+
+def _write_batch(rows: DataFrame, batch_id: int, path: str, *partition_by: str) -> None:
+    write_table(rows.withColumn("batch_id", F.lit(batch_id)), path, [*partition_by, "batch_id"])
 
 
 def _ce_rows(spark: SparkSession, source: str, servers: DataFrame,
@@ -32,14 +44,17 @@ def ingest_ce_stream(spark: SparkSession, source: str, servers: DataFrame, out:
     arrived at most ``copy_window`` earlier; copies are dropped.
     """
     rows = _ce_rows(spark, source, servers, max_files)
-    good = (rows.filter(F.col("reason").isNull())
-            .withWatermark("ingested_at", copy_window)
-            .dropDuplicatesWithinWatermark(schemas.CE_RECORD_COLUMNS)
-            .withColumn("event_date", F.to_date("collect_time"))
-            .select(*ingest.CE_COLUMNS))
+    copies = RecentCopies(f"{checkpoint}/ce_recent",
+                          _key_types(schemas.CE_ADDRESSES, schemas.CE_RECORD_COLUMNS),
+                          "ingested_at", copy_window)
+
+    def write_good(batch: DataFrame, batch_id: int) -> None:
+        good = copies.drop(batch, batch_id).withColumn("event_date", F.to_date("collect_time"))
+        _write_batch(good.select(*ingest.CE_COLUMNS), batch_id, f"{out}/ce_addresses", "event_date")
+
     bad = rows.filter(F.col("reason").isNotNull()).drop("server_id")
-    return [to_table(good, f"{out}/ce_addresses", f"{checkpoint}/ce_good", ["event_date"],
-                     available_now=available_now),
+    return [to_batches(rows.filter(F.col("reason").isNull()), write_good, f"{checkpoint}/ce_good",
+                       available_now=available_now),
             to_table(bad, f"{out}/ce_addresses_quarantine", f"{checkpoint}/ce_bad",
                      available_now=available_now)]
 
@@ -88,11 +103,13 @@ def _mce_rows(spark, source, servers, max_files) -> DataFrame:
 def dedup_mce_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
                      keep_for: str = "3 days", available_now: bool = True,
                      max_files: int | None = None) -> StreamingQuery:
-    """Pass each machine-check record on once, dropping resends within keep_for."""
-    raw = _mce_rows(spark, source, None, max_files)
-    once = raw.withWatermark("ingested_at", keep_for).dropDuplicatesWithinWatermark(
-        ["record_id"])
-    return to_table(once, out, checkpoint, available_now=available_now)
+    """Pass each machine-check record on once; a resend more than ``keep_for``
+    after the row last passed on is passed on again."""
+    copies = RecentCopies(f"{checkpoint}/recent", {"record_id": "bigint"}, "ingested_at",
+                          keep_for, since_passed=True)
+    return to_batches(_mce_rows(spark, source, None, max_files),
+                      lambda batch, i: _write_batch(copies.drop(batch, i), i, out),
+                      f"{checkpoint}/progress", available_now=available_now)
 
 
 def _clean_mce(raw: DataFrame, servers: DataFrame, error_codes: DataFrame) -> DataFrame:
@@ -160,37 +177,36 @@ def kernel_parse_stream(spark: SparkSession, source: str, servers: DataFrame, ou
                         available_now: bool = True,
                         max_files: int | None = None) -> StreamingQuery:
     """Memory events from arriving kernel lines, resent lines dropped within copy_window."""
-    raw = read_landing(spark, source, schemas.KERNEL_LINES, max_files)
-    keyed = (raw.withWatermark("ingested_at", copy_window)
-             .dropDuplicatesWithinWatermark(["hostname", "logged_at", "message"]))
-    hosts = ingest.hostname_index(servers)
-    line = F.col("_line")
-    parsed = (keyed.withColumn("_host", ingest.clean_hostname("hostname"))
-              .withColumn("_line", K.first_line(F.col("message")))
-              .withColumn("event_class", K.event_class(line))
-              .filter(F.col("event_class").isNotNull())
-              .join(hosts, "_host", "inner"))
-    is_edac = F.col("event_class").isin("edac_ce", "edac_ue")
-    for name, expr in K.edac_fields(line).items():
-        parsed = parsed.withColumn(name, F.when(is_edac, expr))
-    parsed = parsed.withColumn("recovery", F.when(F.col("event_class") == "memory_failure",
-                                                  K.recovery_result(line)))
-    table = parsed.select(*ingest.KERNEL_COLUMNS).withColumn("log_date", F.to_date("logged_at"))
-    return to_table(table, out, checkpoint, ["log_date"], available_now=available_now)
+    line = K.first_line(F.col("message"))
+    # Only the digest of a message is remembered; messages can be long.
+    events = (read_landing(spark, source, schemas.KERNEL_LINES, max_files)
+              .filter(K.event_class(line).isNotNull())
+              .withColumn("digest", F.sha2("message", 256)))
+    copies = RecentCopies(f"{checkpoint}/recent", {"hostname": "string", "logged_at": "timestamp",
+                                                   "digest": "string"}, "ingested_at", copy_window)
+
+    def write_events(batch: DataFrame, batch_id: int) -> None:
+        table = ingest.parse_kernel(copies.drop(batch, batch_id), servers, fold_copies=False)
+        _write_batch(table.withColumn("log_date", F.to_date("logged_at")), batch_id, out,
+                     "log_date")
+
+    return to_batches(events, write_events, f"{checkpoint}/progress", available_now=available_now)
 
 
 def sel_ingest_stream(spark: SparkSession, source: str, servers: DataFrame, out: str,
                       checkpoint: str, copy_window: str = "1 day", available_now: bool = True,
-                      max_files: int | None = None) -> list[StreamingQuery]:
+                      max_files: int | None = None) -> StreamingQuery:
     """Parse arriving BMC event JSON; readable rows to the table, others to quarantine."""
-    raw = read_landing(spark, source, schemas.SEL_RECORDS, max_files)
-    once = raw.withWatermark("received_at", copy_window).dropDuplicatesWithinWatermark(
-        ["record_id"])
-    rows = ingest.sel_rows_parsed(once, servers)
-    good = ingest.sel_good_columns(rows.filter(F.col("reason").isNull()))
-    bad = rows.filter(F.col("reason").isNotNull()).select(
-        "record_id", "server_id", "received_at", "body", "reason")
-    return [to_table(good, f"{out}/sel_records", f"{checkpoint}/sel_good", ["event_date"],
-                     available_now=available_now),
-            to_table(bad, f"{out}/sel_records_quarantine", f"{checkpoint}/sel_bad",
-                     available_now=available_now)]
+    copies = RecentCopies(f"{checkpoint}/recent", {"record_id": "bigint"}, "received_at",
+                          copy_window)
+
+    def write_both(batch: DataFrame, batch_id: int) -> None:
+        rows = ingest.sel_rows_parsed(copies.drop(batch, batch_id), servers)
+        good = ingest.sel_good_columns(rows.filter(F.col("reason").isNull()))
+        bad = rows.filter(F.col("reason").isNotNull()).select(
+            "record_id", "server_id", "received_at", "body", "reason")
+        _write_batch(good, batch_id, f"{out}/sel_records", "event_date")
+        _write_batch(bad, batch_id, f"{out}/sel_records_quarantine")
+
+    return to_batches(read_landing(spark, source, schemas.SEL_RECORDS, max_files), write_both,
+                      f"{checkpoint}/progress", available_now=available_now)
