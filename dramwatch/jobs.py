@@ -427,19 +427,21 @@ def score_failures(spark: SparkSession, root: str) -> DataFrame:
 
 
 def time_to_failure_model(spark: SparkSession, root: str) -> DataFrame:
-    """Hours left until failure, predicted for test samples that fail in the horizon."""
-    ts = _materialized_training_set(spark, _stored(spark, root))
-    pos = ts.filter((F.col("label") == 1) & F.col("hours_to_failure").isNotNull())
-    train = pos.filter(F.col("split") == "train")
-    if train.isEmpty():
-        # No failing samples to learn from: an empty result, same columns.
-        return spark.createDataFrame(
-            [], "server_id bigint, cutoff timestamp, hours_to_failure double, "
-                "predicted_hours double, abs_error_hours double")
-    model = models.time_to_failure_pipeline().fit(train)
-    pred = model.transform(pos.filter(F.col("split") == "test"))
-    return features.with_cutoff(pred.select(
-        *features.KEY, "hours_to_failure", F.col("prediction").alias("predicted_hours"),
+    """Hours left until failure, predicted for recent samples expected to fail.
+
+    Samples whose outcome is not known yet are predicted too; their
+    ``hours_to_failure`` and error are null.
+    """
+    data = _stored(spark, root)
+    samples = (features.feature_table(data, features.grid_for(data))
+               .join(_labels(data).select(*features.KEY, "label", "hours_to_failure"),
+                     features.KEY, "left")
+               .withColumn("split", labels.time_split()).filter(F.col("split").isNotNull()))
+    path = run_dir(spark, "time_to_failure_samples")
+    write_table(samples, path)
+    found = models.predict_hours_left(read_written(samples, path))
+    return features.with_cutoff(found.select(
+        *features.KEY, "score", "hours_to_failure", F.col("prediction").alias("predicted_hours"),
         F.abs(F.col("prediction") - F.col("hours_to_failure")).alias("abs_error_hours")))
 
 
