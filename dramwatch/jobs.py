@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, daily_counts, episodes, features, incremental, ingest_jobs, itemsets, labels, models,
-    reliability, reports, sensors)
+    alerts, daily_counts, episodes, features, incremental, ingest_jobs, itemsets, labels,
+    maintenance, models, reliability, reports, sensors)
 from dramwatch.plans.fleet import FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -291,6 +291,21 @@ def server_health_snapshot(spark: SparkSession, root: str) -> DataFrame:
     return reliability.server_health_snapshot(_data(spark, root))
 
 
+def correlate_ue_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Uncorrected memory errors of all logs as incidents, with the failure each led to."""
+    return maintenance.correlate_ue_incidents(_data(spark, root))
+
+
+def plan_memory_repairs(spark: SparkSession, root: str) -> DataFrame:
+    """Memory rows to map out and DIMMs to replace in the next maintenance round."""
+    return maintenance.plan_memory_repairs(_data(spark, root))
+
+
+def cohort_rate_shifts(spark: SparkSession, root: str) -> DataFrame:
+    """The day on which each cohort's share of erring servers shifted most."""
+    return maintenance.cohort_rate_shifts(_data(spark, root))
+
+
 # -- labels and alerting -----------------------------------------------------
 
 def _labels(data: FleetData) -> DataFrame:
