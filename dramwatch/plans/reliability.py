@@ -1,8 +1,8 @@
 """Reliability analyses around failures and uncorrected errors.
 
-Windows around anchor events (failures, uncorrected machine checks) are
-range joins keyed by server and day bucket (``operators.rangejoin``): each
-corrected-error row meets only the anchors whose windows cover its day.
+Corrected errors in windows around anchor events (failures, uncorrected machine
+checks) are counted from running totals (``operators.windowtotals``), so that no
+anchor is paired with the raw rows of a storm.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from dramwatch.functions.timecols import (
     US_PER_DAY, US_PER_HOUR, floor_div, hours_between, micros, parse_duration_us, ts_literal)
-from dramwatch.operators.rangejoin import join_in_window
 from dramwatch.operators.survival import kaplan_meier
+from dramwatch.operators.windowtotals import window_totals
 from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES
 from dramwatch.plans.fleet import DATA_END, FleetData
 
@@ -55,49 +55,53 @@ def survival_after_first_ue(data: FleetData, end: str = DATA_END) -> DataFrame:
     return kaplan_meier(subj, "days", "event")
 
 
-def _window_stats(anchors: DataFrame, ce: DataFrame, anchor_time: str, before_us: int,
-                  after_us: int, upper_closed: bool = False) -> DataFrame:
-    rows = ce.select("server_id", "collect_time", "dimm_slot", "rank_id", "bank_id",
-                     "row_addr", "col_addr", "error_count")
-    return join_in_window(anchors, rows, ["server_id"], anchor_time, "collect_time", before_us,
-                          after_us, lower_closed=True, upper_closed=upper_closed)
+def _ce_events(data: FleetData, *columns: str) -> DataFrame:
+    """Corrected-error rows as window events: one record and its errors at ``t``."""
+    return data.ce.select("server_id", micros("collect_time").alias("t"), *columns,
+                          F.lit(1).alias("records"), F.col("error_count").alias("errors"))
 
 
 def failing_dimm_localization(data: FleetData, lookback="7 days") -> DataFrame:
     """The DIMM most likely at fault for each failure, checked against the ticket."""
-    lb = parse_duration_us(lookback)
+    t = micros("failure_time")
     f = data.failures.select("server_id", "failure_time", F.col("dimm_slot").alias("ticket_slot"))
-    pairs = _window_stats(f.select("server_id", "failure_time"), data.ce, "failure_time", lb, 0)
-    per_slot = pairs.groupBy("server_id", "failure_time", "dimm_slot") \
-        .agg(F.count(F.lit(1)).alias("_r"))
+    rows = _ce_events(data, "dimm_slot")
+    windows = f.join(rows.select("server_id", "dimm_slot").distinct(), "server_id").select(
+        "server_id", "dimm_slot", "failure_time",
+        (t - F.lit(parse_duration_us(lookback))).alias("start"), t.alias("end"))
+    per_slot = window_totals(windows, rows, ["server_id", "dimm_slot"], ["records"]) \
+        .filter(F.col("records") > 0)
     best = (per_slot.groupBy("server_id", "failure_time")
-            .agg(F.max(F.struct(F.col("_r"), (-F.col("dimm_slot")).alias("_neg"))).alias("_b"),
-                 F.sum("_r").alias("_total")))
+            .agg(F.max(F.struct("records", (-F.col("dimm_slot")).alias("_neg"))).alias("_b"),
+                 F.sum("records").alias("_total")))
     out = f.join(best, ["server_id", "failure_time"], "left")
     suspect = (-F.col("_b._neg")).cast("int")
     return out.select("server_id", "failure_time", "ticket_slot", suspect.alias("suspect_slot"),
-                      (F.col("_b._r") / F.col("_total")).alias("suspect_share"),
+                      (F.col("_b.records") / F.col("_total")).alias("suspect_share"),
                       F.when(suspect.isNotNull() & F.col("ticket_slot").isNotNull(),
                              suspect == F.col("ticket_slot")).alias("hit"))
 
 
 def repair_effect(data: FleetData, window="7 days", end: str = DATA_END) -> DataFrame:
     """Errors in the window before and after each failure."""
-    w = parse_duration_us(window)
+    w, t = F.lit(parse_duration_us(window)), micros("failure_time")
     f = data.failures.select("server_id", "failure_time")
-    pairs = _window_stats(f, data.ce, "failure_time", w, w, upper_closed=True)
-    t, a = micros("collect_time"), micros("failure_time")
-    sums = (pairs.groupBy("server_id", "failure_time")
-            .agg(F.sum(F.when(t < a, F.col("error_count"))).alias("_before"),
-                 F.sum(F.when(t > a, F.col("error_count"))).alias("_after")))
+    # Before is [t - w, t) and after (t, t + w], in whole microseconds.
+    windows = f.withColumn("_w", F.explode(F.array(
+        F.struct(F.lit(False).alias("after"), (t - w).alias("start"), t.alias("end")),
+        F.struct(F.lit(True).alias("after"), (t + 1).alias("start"), (t + w + 1).alias("end"))))) \
+        .select("server_id", "failure_time", "_w.*")
+    sums = (window_totals(windows, _ce_events(data), ["server_id"], ["errors"])
+            .groupBy("server_id", "failure_time")
+            .agg(F.sum(F.when(~F.col("after"), F.col("errors"))).alias("_before"),
+                 F.sum(F.when(F.col("after"), F.col("errors"))).alias("_after")))
     out = f.join(sums, ["server_id", "failure_time"], "left")
     before = F.coalesce("_before", F.lit(0)).cast("long")
     after = F.coalesce("_after", F.lit(0)).cast("long")
     return out.select("server_id", "failure_time", before.alias("errors_before"),
                       after.alias("errors_after"),
                       F.when(before > 0, after / before).alias("ratio"),
-                      ((micros("failure_time") + F.lit(w)) <= micros(ts_literal(end)))
-                      .alias("complete_after"))
+                      (t + w <= micros(ts_literal(end))).alias("complete_after"))
 
 
 CELL = ["dimm_slot", "rank_id", "bank_id", "row_addr", "col_addr"]
@@ -107,52 +111,33 @@ def ue_precursor_counts(data: FleetData) -> DataFrame:
     """Corrected errors in the 24 and 72 hours before each uncorrected memory error.
 
     A storming server can log many uncorrected errors and huge numbers of
-    corrected ones, so pairing each anchor with raw rows would multiply the
-    storm.  Whole hours inside a window are read from per-(server, hour,
-    cell) aggregates -- a storm on a few cells collapses to a few rows per
-    hour -- and raw rows are only joined for the three hours the window
-    edges cut (at t - 72h, t - 24h and t).
+    corrected ones, so none are paired.  Records and errors are differences of
+    running totals; distinct cells come from one row per (server, hour, cell)
+    with its first and last time, to which a storm on a few cells collapses.
     """
     ue = data.memory_ue.select("record_id", "server_id",
                                F.col("collect_time").alias("ue_time"), "error_code")
-    ce = data.ce.select("server_id", "collect_time", *CELL, "error_count") \
-        .withColumn("_h", floor_div(micros("collect_time"), US_PER_HOUR))
-    t = micros("ue_time")
-    h72, h24 = 72 * US_PER_HOUR, 24 * US_PER_HOUR
-    edge_hours = F.array_distinct(F.array(floor_div(t - F.lit(h72), US_PER_HOUR),
-                                          floor_div(t - F.lit(h24), US_PER_HOUR),
-                                          floor_div(t, US_PER_HOUR)))
-    anchors = ue.select("record_id", "server_id", "ue_time")
-    # Raw rows in the edge hours, with exact bounds.
-    edges = anchors.withColumn("_h", F.explode(edge_hours)).join(ce, ["server_id", "_h"])
-    r_us = micros("collect_time")
-    edges = edges.filter((r_us >= t - F.lit(h72)) & (r_us < t)).select(
-        "record_id", *CELL, F.lit(1).cast("long").alias("_r"),
-        F.col("error_count").cast("long").alias("_e"),
-        (r_us >= t - F.lit(h24)).alias("_in24"))
-    # Whole hours strictly between the edges, from per-cell hourly aggregates.
-    cells = ce.groupBy("server_id", "_h", *CELL).agg(
-        F.count(F.lit(1)).alias("_r"), F.sum("error_count").cast("long").alias("_e"))
-    first_full = floor_div(t - F.lit(h72), US_PER_HOUR) + F.lit(1)
-    last_full = floor_div(t, US_PER_HOUR) - F.lit(1)
-    cut24 = floor_div(t - F.lit(h24), US_PER_HOUR)
-    full = (anchors.withColumn("_first", first_full).withColumn("_last", last_full)
-            .filter(F.col("_first") <= F.col("_last"))
-            .withColumn("_cut24", cut24)
-            .withColumn("_h", F.explode(F.sequence("_first", "_last")))
-            .filter(F.col("_h") != F.col("_cut24"))
-            .join(cells, ["server_id", "_h"])
-            .select("record_id", *CELL, "_r", "_e", (F.col("_h") > F.col("_cut24"))
-                    .alias("_in24")))
-    pairs = edges.unionByName(full)
-    cell = F.struct(*CELL)
-    stats = (pairs.groupBy("record_id")
-             .agg(F.sum(F.when(F.col("_in24"), F.col("_r"))).alias("records_24h"),
-                  F.sum(F.when(F.col("_in24"), F.col("_e"))).alias("errors_24h"),
-                  F.sum("_r").alias("records_72h"), F.sum("_e").alias("errors_72h"),
-                  F.countDistinct(cell).alias("cells_72h")))
+    anchors = ue.select("server_id", micros("ue_time").alias("end")).distinct()
+    hours = F.explode(F.array(F.lit(24), F.lit(72)))
+    windows = (anchors.withColumn("hours", hours)
+               .withColumn("start", F.col("end") - F.col("hours") * F.lit(US_PER_HOUR)))
+    totals = (window_totals(windows, _ce_events(data), ["server_id"], ["records", "errors"])
+              .groupBy("server_id", "end")
+              .agg(*[F.sum(F.when(F.col("hours") == h, F.col(m))).alias(f"{m}_{h}h")
+                     for h in (24, 72) for m in ("records", "errors")]))
+    seen = (_ce_events(data, *CELL).withColumn("_h", floor_div(F.col("t"), US_PER_HOUR))
+            .groupBy("server_id", "_h", *CELL)
+            .agg(F.min("t").alias("_first"), F.max("t").alias("_last")))
+    start = F.col("end") - F.lit(72 * US_PER_HOUR)
+    cells = (anchors.withColumn("_h", F.explode(F.sequence(
+                 floor_div(start, US_PER_HOUR), floor_div(F.col("end"), US_PER_HOUR))))
+             .join(seen, ["server_id", "_h"])
+             .filter((F.col("_last") >= start) & (F.col("_first") < F.col("end")))
+             .groupBy("server_id", "end").agg(F.countDistinct(F.struct(*CELL)).alias("cells_72h")))
     cols = ["records_24h", "errors_24h", "records_72h", "errors_72h", "cells_72h"]
-    return (ue.join(stats, "record_id", "left").fillna({c: 0 for c in cols})
+    at = ["server_id", "end"]
+    return (ue.withColumn("end", micros("ue_time")).join(totals, at, "left").join(cells, at, "left")
+            .fillna({c: 0 for c in cols})
             .select("record_id", "server_id", F.col("ue_time").alias("collect_time"),
                     "error_code", *[F.col(c).cast("long").alias(c) for c in cols]))
 
