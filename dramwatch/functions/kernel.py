@@ -14,10 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Event classes, in the order they are tested.
-EVENT_CLASSES = ["edac_ce", "edac_ue", "memory_failure", "mce_logged", "mce_panic"]
-
-
 def first_line(message: Column) -> Column:
     """Text before the first newline."""
     return F.substring_index(message, "\n", 1)

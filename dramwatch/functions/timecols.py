@@ -47,15 +47,6 @@ def cutoff_bucket(ts: Column | str, width_us: int) -> Column:
     return floor_div(micros(ts) - F.lit(1), width_us) + F.lit(1)
 
 
-def from_micros(value: Column) -> Column:
-    return F.timestamp_micros(value)
-
-
-def cutoff_day(ts: Column | str) -> Column:
-    """Index of the first UTC midnight at or after ``ts`` (days since epoch)."""
-    return cutoff_bucket(ts, US_PER_DAY)
-
-
 def day_to_timestamp(day_index: Column) -> Column:
     return F.timestamp_micros(day_index * F.lit(US_PER_DAY))
 
@@ -69,10 +60,6 @@ def seconds_between(later: Column | str, earlier: Column | str) -> Column:
     return (micros(later) - micros(earlier)) / F.lit(float(US_PER_SECOND))
 
 
-def days_between(later: Column | str, earlier: Column | str) -> Column:
-    return (micros(later) - micros(earlier)) / F.lit(float(US_PER_DAY))
-
-
 def ts_literal(value: str) -> Column:
     """A UTC timestamp literal such as ``'2025-04-01 00:00:00'``."""
     return F.lit(value).cast("timestamp")

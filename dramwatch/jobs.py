@@ -8,13 +8,15 @@ table write it under a fresh folder in the session's shared work folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, daily_counts, episodes, features, incremental, ingest_jobs, itemsets, labels,
-    maintenance, models, reliability, reports, sensors)
-from dramwatch.plans.fleet import FleetData, StoredFleetData
+    alerts, daily_counts, episodes, feature_quality, features, incremental, ingest_jobs, itemsets,
+    labels, maintenance, models, reliability, reports, sensors, similar_failures)
+from dramwatch.plans.fleet import GRID_END, GRID_START, FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
 
@@ -78,11 +80,19 @@ def sensor_window_stats(spark: SparkSession, root: str) -> DataFrame:
         features.sensor_window_stats(data.valid_readings("dimm_temp"), grid))
 
 
-def daily_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    """The point-in-time feature table, written partitioned by cutoff date."""
-    data = _stored(spark, root)
-    table = features.with_cutoff(features.feature_table(data, features.grid_for(data)))
-    path = run_dir(spark, "daily_feature_table")
+def daily_feature_table(spark: SparkSession, root: str, start: str = GRID_START,
+                        end: str = GRID_END, out: str | None = None) -> DataFrame:
+    """The point-in-time feature table, written partitioned by cutoff date.
+
+    With ``out``, the cutoffs from ``start`` to ``end`` (UTC midnights) replace
+    those dates in an existing table; its other dates stay.  Only the logs that
+    these cutoffs look back on are read.
+    """
+    since = dt.datetime.fromisoformat(start) - dt.timedelta(days=7)
+    data = StoredFleetData.store(FleetData(spark, root, since.isoformat(sep=" "), end),
+                                 run_dir(spark, "clean_sources"))
+    table = features.with_cutoff(features.feature_table(data, features.grid_for(data, start, end)))
+    path = out or run_dir(spark, "daily_feature_table")
     write_table(table.withColumn("cutoff_date", F.to_date("cutoff")), path, "cutoff_date")
     return read_written(table, path)
 
@@ -341,6 +351,11 @@ def downsample_negatives(spark: SparkSession, root: str) -> DataFrame:
     return features.with_cutoff(labels.downsample_negatives(train))
 
 
+def feature_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How well each model feature alone separates failing samples, and how far it drifts."""
+    return feature_quality.feature_quality(training_set(spark, root))
+
+
 def _scores(data: FleetData) -> DataFrame:
     counts = features.trailing_ce_counts(data.ce, features.grid_for(data))
     return counts.select(*features.KEY, F.col("errors_24h").alias("score"))
@@ -379,6 +394,14 @@ def rule_based_alerts(spark: SparkSession, root: str) -> DataFrame:
     return read_written(table, path)
 
 
+def similar_past_failures(spark: SparkSession, root: str) -> DataFrame:
+    """For each alert of the last week, the past failures that looked most alike beforehand."""
+    data = _stored(spark, root)
+    raised = alerts.rule_based_alerts(features.feature_table(data, features.grid_for(data)))
+    return features.with_cutoff(similar_failures.similar_past_failures(
+        raised, data.failures, itemsets.event_kinds(data)))
+
+
 # -- models ------------------------------------------------------------------
 
 def _materialized_training_set(spark: SparkSession, data: FleetData) -> DataFrame:
@@ -418,7 +441,6 @@ def score_cutoff(spark: SparkSession, root: str, model_path: str, cutoff: str,
     Only the week of logs before the cutoff is read.  The day's risk table is
     written partitioned by cutoff date; a rerun replaces that partition.
     """
-    import datetime as dt
     c = dt.datetime.fromisoformat(cutoff)
     since = (c - dt.timedelta(days=7)).isoformat(sep=" ")
     data = FleetData(spark, root, since=since, until=c.isoformat(sep=" "))
@@ -468,7 +490,6 @@ BACKTEST_TEST_DAYS = 14
 
 def rolling_backtest(spark: SparkSession, root: str) -> DataFrame:
     """Retrain and evaluate the failure model at several successive split dates."""
-    import datetime as dt
     data = _stored(spark, root)
     grid = features.grid_for(data)
     table = features.feature_table(data, grid).join(
@@ -513,7 +534,8 @@ def server_profiles(data: FleetData) -> DataFrame:
     kern = data.kernel.groupBy("server_id").agg(
         F.count(F.lit(1)).alias("kernel_events"),
         F.count_if(F.col("event_class").isin("edac_ue", "mce_panic")).alias("kernel_ue"))
-    sel = data.sel.filter(F.col("sel_type") == "Memory").groupBy("server_id").agg(
+    asserted = F.coalesce("asserted", F.lit(True))
+    sel = data.sel.filter(asserted & (F.col("sel_type") == "Memory")).groupBy("server_id").agg(
         F.count(F.lit(1)).alias("sel_memory"),
         F.count_if(F.col("event") == daily_counts.SEL_ECC_LIMIT).alias("sel_ecc_limit"))
     out = (data.servers.select("server_id").join(ce, "server_id", "left")

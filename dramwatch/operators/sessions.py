@@ -44,10 +44,3 @@ def number_runs(df: DataFrame, keys: Sequence[str], index_col: str,
     """
     w = Window.partitionBy(*keys).orderBy(index_col)
     return df.withColumn(out_col, F.col(index_col) - F.row_number().over(w))
-
-
-def consecutive_gaps(buckets: DataFrame, keys: Sequence[str], bucket_col: str,
-                     first_col: str, last_col: str) -> DataFrame:
-    """For each bucket, the previous non-empty bucket's last time (``prev_last``)."""
-    w = Window.partitionBy(*keys).orderBy(bucket_col)
-    return buckets.withColumn("prev_last", F.lag(last_col).over(w))
