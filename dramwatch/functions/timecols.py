@@ -10,7 +10,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 US_PER_SECOND = 1_000_000
-US_PER_HOUR = 3_600 * US_PER_SECOND
+US_PER_MINUTE = 60 * US_PER_SECOND
+US_PER_HOUR = 60 * US_PER_MINUTE
 US_PER_DAY = 24 * US_PER_HOUR
 
 
@@ -74,6 +75,6 @@ def parse_duration_us(value) -> int:
         return int(value)
     amount, unit = str(value).split()
     unit = unit.lower().rstrip("s")
-    scale = {"microsecond": 1, "second": US_PER_SECOND, "minute": 60 * US_PER_SECOND,
+    scale = {"microsecond": 1, "second": US_PER_SECOND, "minute": US_PER_MINUTE,
              "hour": US_PER_HOUR, "day": US_PER_DAY, "week": 7 * US_PER_DAY}[unit]
     return int(float(amount) * scale)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dramwatch.functions.timecols import (
-    US_PER_DAY, US_PER_HOUR, US_PER_SECOND, cutoff_bucket, day_to_timestamp, floor_div, micros)
+    US_PER_DAY, US_PER_HOUR, US_PER_MINUTE, US_PER_SECOND, cutoff_bucket,
+    day_to_timestamp, floor_div, micros)
 from dramwatch.operators.trailing import spread_to_cutoffs, trailing_distinct_counts
 from dramwatch.oracle_sql import CLEAN_CE
 from dramwatch.plans.daily_counts import SEL_ECC_LIMIT
@@ -132,24 +133,24 @@ def ce_anomaly_scores(ce: DataFrame, grid: DataFrame, history_days: int = 14) ->
 def ce_interarrival_features(ce: DataFrame, grid: DataFrame, window_days: int = 7) -> DataFrame:
     """Gaps between distinct error times in the trailing week of each sample.
 
-    Gaps are found inside (server, hour) pieces, stitched across hours per
+    Gaps are found inside (server, minute) pieces, stitched across minutes per
     day and across days per window, so no step sorts a server's whole log.
     """
     times = ce.select("server_id", micros("collect_time").alias("_t")).distinct()
-    times = times.withColumn("_hour", floor_div(F.col("_t") - F.lit(1), US_PER_HOUR) + F.lit(1))
-    wh = Window.partitionBy("server_id", "_hour").orderBy("_t")
-    inner = times.withColumn("_gap", F.col("_t") - F.lag("_t").over(wh))
-    hours = (inner.groupBy("server_id", "_hour")
+    times = times.withColumn("_minute", floor_div(F.col("_t") - F.lit(1), US_PER_MINUTE) + F.lit(1))
+    wm = Window.partitionBy("server_id", "_minute").orderBy("_t")
+    inner = times.withColumn("_gap", F.col("_t") - F.lag("_t").over(wm))
+    minutes = (inner.groupBy("server_id", "_minute")
              .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first"),
                   F.max("_t").alias("_last"), F.min("_gap").alias("_min_gap"),
                   F.max("_gap").alias("_max_gap"))
-             .withColumn("_day", floor_div(F.col("_hour") - F.lit(1), 24) + F.lit(1)))
-    wd = Window.partitionBy("server_id").orderBy("_hour")
-    hours = (hours.withColumn("_prev_last", F.lag("_last").over(wd))
+             .withColumn("_day", floor_div(F.col("_minute") - F.lit(1), US_PER_DAY // US_PER_MINUTE) + F.lit(1)))
+    wd = Window.partitionBy("server_id").orderBy("_minute")
+    minutes = (minutes.withColumn("_prev_last", F.lag("_last").over(wd))
              .withColumn("_prev_day", F.lag("_day").over(wd)))
     same_day_gap = F.when(F.col("_prev_day") == F.col("_day"),
                           F.col("_first") - F.col("_prev_last"))
-    days = (hours.groupBy("server_id", "_day")
+    days = (minutes.groupBy("server_id", "_day")
             .agg(F.sum("_n").alias("_n"), F.min("_first").alias("_first"),
                  F.max("_last").alias("_last"),
                  F.min(F.least("_min_gap", same_day_gap)).alias("_min_gap"),
