@@ -5,12 +5,14 @@ become typed placeholders, other words are lower-cased without punctuation.
 Windows of template words are matched through a hash table.  An item counts as
 leaked into a document when enough of its windows occur there, at one alignment,
 with consistent slots: each value of the item must stand for one value in the
-document.  So a question that returns with other numbers or names is caught, and
-an ordinary sentence of the same form is not.
+document.  Where a few words were put in or left out, the item is followed on to
+the neighbouring alignment.  So a question that returns with other numbers or
+names is caught, and an ordinary sentence of the same form is not.
 """
 
 from __future__ import annotations
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -24,6 +26,8 @@ from dramwatch.llm.texts import mix, whole_text, window_hashes
 
 WINDOW = 5
 LEAST_SHARE = 0.5        # of an item's windows that must be found in a document
+FEW = 6                  # windows that must be found at least, or nearly all if an item has fewer
+NEAR = 5                 # words put in or left out at one place of an item
 BLOCK_CHARS = 8 << 20    # benchmark text that one pass over the documents looks for
 VOCABULARY = 500_000     # distinct words whose template form a worker remembers
 
@@ -93,65 +97,131 @@ class Templates(dict):
                 lambda: np.add.reduceat(mix(values), np.flatnonzero(first)))
 
 
+def least_windows(windows: int) -> int:
+    """How many of an item's windows make a leak: half of them, but nearly all if there are few."""
+    return max(math.ceil(LEAST_SHARE * windows), min(windows - windows // 4, FEW))
+
+
+class Form:
+    """The tokens of one item, to be laid against those of a document."""
+
+    def __init__(self, tokens: np.ndarray, slots: np.ndarray, values: np.ndarray) -> None:
+        self.tokens, self.slots, self.values = tokens, slots, values
+        self.size = min(WINDOW, len(tokens))
+        self.windows = len(tokens) - self.size + 1
+        self.least = least_windows(self.windows)
+
+    def match(self, shifts: set[int], tokens: np.ndarray,
+              values: np.ndarray) -> tuple[float, bool] | None:
+        """Share of the windows found from one of the alignments on, and whether slots differ.
+
+        None if they are too few for a leak.
+        """
+        runs, stands = [], {}
+        for shift in shifts:
+            own = self._runs(shift, tokens)
+            slots = self._slots(shift, own, values)
+            if slots is not None:
+                stands[shift] = slots
+                runs += [(a, b, shift) for a, b in own]
+        # By alignment, the best way through the item so far that ends there.
+        ways: dict[int, tuple[int, int, dict[int, int]]] = {}
+        best, best_stands = 0, {}
+        for a, b, shift in sorted(runs):
+            count, slots = b - a, stands[shift]
+            for near in range(shift - NEAR, shift + NEAR + 1):
+                if near not in ways:
+                    continue
+                end, before, known = ways[near]
+                joined = before + b - max(a, end)
+                if b > end and joined > count and all(
+                        known.get(k, v) == v for k, v in stands[shift].items()):
+                    count, slots = joined, known | stands[shift]
+            if shift not in ways or count >= ways[shift][1]:
+                ways[shift] = b, count, slots
+            if count > best:
+                best, best_stands = count, slots
+        if best < self.least:
+            return None
+        return best / self.windows, any(k != v for k, v in best_stands.items())
+
+    def _runs(self, shift: int, tokens: np.ndarray) -> list[tuple[int, int]]:
+        """First and end place of each row of windows that the document has at this alignment."""
+        low, high = max(0, -shift), min(len(self.tokens), len(tokens) - shift)
+        same = np.zeros(high - low + 2, np.int8)
+        same[1:-1] = self.tokens[low:high] == tokens[low + shift:high + shift]
+        edges = (np.flatnonzero(same[1:] != same[:-1]) + low).tolist()
+        return [(a, b - self.size + 1) for a, b in zip(edges[::2], edges[1::2]) if b - a >= self.size]
+
+    def _slots(self, shift: int, runs: list[tuple[int, int]],
+               values: np.ndarray) -> dict[int, int] | None:
+        """What each value of the item stands for in the document, None if that isn't one value."""
+        stands: dict[int, int] = {}
+        for a, b in runs:
+            at = np.flatnonzero(self.slots[a:b + self.size - 1]) + a
+            for mine, theirs in zip(self.values[at].tolist(), values[at + shift].tolist()):
+                if stands.setdefault(mine, theirs) != theirs:
+                    return None
+        return stands
+
+
+class Windows:
+    """Places of the items' windows by hash."""
+
+    def __init__(self) -> None:
+        self.places: dict[int, dict[int, list[tuple[int, int]]]] = {}
+        self.known: dict[int, np.ndarray] = {}
+
+    def add(self, n: int, tokens: np.ndarray, size: int, places: list[int]) -> None:
+        if not places:
+            return
+        hashes = window_hashes(tokens, size)
+        if size not in self.places:
+            self.places[size] = defaultdict(list)
+            self.known[size] = np.zeros(1 << 20, bool)
+        for place in places:
+            self.places[size][int(hashes[place])].append((n, place))
+            self.known[size][hashes[place] >> np.uint64(44)] = True
+
+    def alignments(self, tokens: np.ndarray) -> dict[int, set[int]]:
+        """By item, how far its tokens are shifted where the document has one of its windows."""
+        found: dict[int, set[int]] = defaultdict(set)
+        for size, places in self.places.items():
+            hashes = window_hashes(tokens, size)
+            for at in np.flatnonzero(self.known[size][hashes >> np.uint64(44)]).tolist():
+                for n, place in places.get(int(hashes[at]), ()):
+                    found[n].add(at - place)
+        return found
+
+
 class Items:
-    """Windows of benchmark items by hash, and the template of each item."""
+    """The benchmark items as templates, and their windows by hash."""
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         templates = Templates()
-        self.items = []
+        self.ids: list[int] = []
+        self.forms: list[Form] = []
+        self.windows = Windows()
         for i, text in rows:
             tokens, slots, values = templates.canonical(text)
-            self.items.append((i, tokens, slots, values() if len(tokens) else tokens))
-        self.sizes = sorted({min(WINDOW, len(x[1])) for x in self.items} - {0})
-        self.places: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        self.windows = [0] * len(self.items)
-        for n, (_, tokens, slots, _) in enumerate(self.items):
-            size = min(WINDOW, len(tokens))
-            for at in np.flatnonzero(_telling(slots, size)).tolist():
-                self.places[int(window_hashes(tokens[at:at + size], size)[0])].append((n, at))
-                self.windows[n] += 1
-        self.known = np.zeros(1 << 20, bool)
-        self.known[np.array(list(self.places), np.uint64) >> np.uint64(44)] = True
+            if not len(tokens):
+                continue
+            form = Form(tokens, slots, values())
+            self.windows.add(len(self.ids), tokens, form.size,
+                             np.flatnonzero(_telling(slots, form.size)).tolist())
+            self.ids.append(i)
+            self.forms.append(form)
 
     def leaks(self, templates: Templates, text: str) -> list[tuple[int, float, bool]]:
         """(item id, share of its windows found, whether slots differ) of each leaked item."""
         tokens, _, stand_for = templates.canonical(text)
-        found: dict[tuple[int, int], set[int]] = defaultdict(set)
-        for size in self.sizes:
-            hashes = window_hashes(tokens, size)
-            for at in np.flatnonzero(self.known[hashes >> np.uint64(44)]).tolist():
-                for n, place in self.places.get(int(hashes[at]), ()):
-                    if size == min(WINDOW, len(self.items[n][1])):
-                        found[n, at - place].add(place)
+        found = self.windows.alignments(tokens)
         if not found:
             return []
         values = stand_for()
-        best: dict[int, tuple[float, bool]] = {}
-        shares: dict[int, set[int]] = defaultdict(set)
-        changed: dict[int, bool] = defaultdict(bool)
-        for (n, shift), places in found.items():
-            consistent, differs = self._slots(n, shift, places, values)
-            if consistent:
-                shares[n] |= places
-                changed[n] |= differs
-        for n, places in shares.items():
-            share = len(places) / self.windows[n]
-            if share >= LEAST_SHARE:
-                best[n] = share, changed[n]
-        return [(self.items[n][0], *x) for n, x in sorted(best.items())]
-
-    def _slots(self, n: int, shift: int, places: set[int], values: np.ndarray) -> tuple[bool, bool]:
-        """Whether each value of the item stands for one value of the text, and whether any differs."""
-        _, tokens, slots, own = self.items[n]
-        size = min(WINDOW, len(tokens))
-        stands: dict[int, int] = {}
-        differs = False
-        for i in sorted({i for p in places for i in range(p, p + size) if slots[i]}):
-            mine, theirs = int(own[i]), int(values[i + shift])
-            if stands.setdefault(mine, theirs) != theirs:
-                return False, False
-            differs |= mine != theirs
-        return True, differs
+        matches = ((n, self.forms[n].match(shifts, tokens, values))
+                   for n, shifts in sorted(found.items()))
+        return [(self.ids[n], *m) for n, m in matches if m]
 
 
 def _telling(slots: np.ndarray, size: int) -> np.ndarray:

@@ -170,6 +170,26 @@ def test_reparameterised_benchmark_items(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+def leaked(item, text):
+    """(share, whether slots differ) of one item in one document, None if it didn't leak."""
+    found = decontamination.Items([(1, item)]).leaks(decontamination.Templates(), text)
+    return found[0][1:] if found else None
+
+
+def test_sentences_that_share_words_with_an_item_are_no_leaks():
+    capital = "What is the capital of France?"
+    assert leaked(capital, "Berlin is the capital of Germany.") is None
+    assert leaked(capital, "Q: What is the capital of France?") == (1.0, False)
+    # Every part of the item, but far apart.
+    words = WORDS[:30]
+    parts = [" ".join(words[i:i + 6]) for i in range(0, 30, 3)]
+    assert leaked(" ".join(words), (" filler" * 20 + " ").join(parts)) is None
+    put_in = words[:14] + ["two", "more"] + words[14:]
+    assert leaked(" ".join(words), " ".join(put_in)) == (22 / 26, False)
+    left_out = words[:14] + words[16:]
+    assert leaked(" ".join(words), " ".join(left_out)) == (20 / 26, False)
+
+
 def test_warc_records_refer_to_their_response(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>Hi &amp; bye<script>x</script>"
     record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n"
