@@ -8,11 +8,17 @@ with consistent slots: each value of the item must stand for one value in the
 document.  Where a few words were put in or left out, the item is followed on to
 the neighbouring alignment.  So a question that returns with other numbers or
 names is caught, and an ordinary sentence of the same form is not.
+
+Items are also looked for as written.  A whole copy is always a leak, and items
+that are mostly placeholders, such as a row of numbers, leak by windows with the
+same values.  Only items of one or two words need their template to match, as so
+few words stand in many texts by chance.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from collections.abc import Callable
 
@@ -38,7 +44,24 @@ UNITS = frozenset("""mm cm m km in ft mi mg g kg lb oz ml l s sec min h hr ms hz
 
 NUMBER, NAME, UNIT = (np.uint64(i) for i in (1, 2, 3))
 PLAIN, IS_NUMBER, IS_NAME, IS_UNIT, ENDS = 0, 1, 2, 4, 8
-STRIPPED = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~¿¡«»“”‘’…"
+WIDE_MARKS = "、。〈〉《》「」『』【】！（），．：；？｡｢｣､"
+STRIPPED = "".join(map(chr, range(33, 48))) + ":;<=>?@[\\]^_`{|}~¿¡«»“”‘’…" + WIDE_MARKS
+ENDING = ".!?:。！？：．｡"
+LEAST_WORDS = 3          # of an item that is looked for as written
+
+# Characters of scripts without spaces between words (Thai to Tibetan, Burmese,
+# Khmer, Japanese and Chinese), each with the marks after it, or marks alone.
+_SPACELESS = re.compile("[\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u2e80-\u2fdf\u3005-\u3007\u3040-\u30ff"
+                        "\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f"
+                        f"\U00020000-\U0003ffff][{WIDE_MARKS}]*")
+_WIDE_MARKS = re.compile(f"[{WIDE_MARKS}]+")
+
+
+def split_words(text: str) -> list[str]:
+    """Words between white space; scripts without spaces are split by character."""
+    if not text.isascii():
+        text = _WIDE_MARKS.sub(r"\g<0> ", _SPACELESS.sub(r" \g<0> ", text))
+    return text.split()
 
 
 class Templates(dict):
@@ -56,7 +79,7 @@ class Templates(dict):
             self.flags = np.concatenate([self.flags, np.zeros_like(self.flags)])
         core = word.strip(STRIPPED) or word
         lower = core.lower()
-        flags = ENDS if word[-1] in ".!?:" else PLAIN
+        flags = ENDS if word[-1] in ENDING else PLAIN
         if core[0].isdigit():
             flags |= IS_NUMBER
         elif lower in UNITS:
@@ -68,19 +91,22 @@ class Templates(dict):
         self[word] = at
         return at
 
-    def canonical(self, text: str) -> tuple[np.ndarray, np.ndarray, Callable[[], np.ndarray]]:
-        """Template tokens, whether each is a slot, and a call for the hashes of what they stand for.
+    def canonical(self, text: str) -> tuple[np.ndarray, np.ndarray, Callable[[], np.ndarray],
+                                            np.ndarray]:
+        """Template tokens, whether each is a slot, a call for the hashes of what they stand for,
+        and the hashes of all words as written.
 
-        Neighbouring words of one slot type make one slot, so "New York" can
-        stand where "Paris" stood.
+        Neighbouring words of one slot type in one sentence make one slot, so
+        "New York" can stand where "Paris" stood.
         """
         if len(self) > VOCABULARY:
             self.clear()
-        words = text.split()
+        words = split_words(text)
         at = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self._tokens(at)
 
-    def _tokens(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable[[], np.ndarray]]:
+    def _tokens(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, Callable[[], np.ndarray],
+                                               np.ndarray]:
         values, flags = self.hashes[at], self.flags[at]
         opens = np.ones(len(at), bool)
         opens[1:] = flags[:-1] & ENDS != 0
@@ -92,9 +118,9 @@ class Templates(dict):
         tokens = np.where(number, NUMBER, np.where(unit, UNIT, np.where(name, NAME, values)))
         slot = number | unit | name
         first = np.ones(len(at), bool)
-        first[1:] = ~(slot[1:] & (tokens[1:] == tokens[:-1]))
+        first[1:] = ~(slot[1:] & (tokens[1:] == tokens[:-1])) | opens[1:]
         return (tokens[first], slot[first],
-                lambda: np.add.reduceat(mix(values), np.flatnonzero(first)))
+                lambda: np.add.reduceat(mix(values), np.flatnonzero(first)), values)
 
 
 def least_windows(windows: int) -> int:
@@ -195,33 +221,47 @@ class Windows:
 
 
 class Items:
-    """The benchmark items as templates, and their windows by hash."""
+    """The benchmark items as templates and as written, and their windows by hash."""
 
     def __init__(self, rows: list[tuple[int, str]]) -> None:
         templates = Templates()
         self.ids: list[int] = []
         self.forms: list[Form] = []
-        self.windows = Windows()
+        self.written: list[Form] = []
+        self.windows, self.written_windows = Windows(), Windows()
         for i, text in rows:
-            tokens, slots, values = templates.canonical(text)
+            tokens, slots, values, words = templates.canonical(text)
             if not len(tokens):
                 continue
+            n = len(self.ids)
             form = Form(tokens, slots, values())
-            self.windows.add(len(self.ids), tokens, form.size,
-                             np.flatnonzero(_telling(slots, form.size)).tolist())
+            telling = np.flatnonzero(_telling(slots, form.size)).tolist()
+            self.windows.add(n, tokens, form.size, telling)
+            written = Form(words, np.zeros(len(words), bool), words)
+            if 2 * len(telling) >= form.windows:
+                # Its template finds the parts, so only a whole copy is left to find.
+                written.least = written.windows
+            if len(words) >= LEAST_WORDS:
+                self.written_windows.add(n, words, written.size, [0] if written.least == written.windows
+                                         else list(range(written.windows)))
             self.ids.append(i)
             self.forms.append(form)
+            self.written.append(written)
 
     def leaks(self, templates: Templates, text: str) -> list[tuple[int, float, bool]]:
         """(item id, share of its windows found, whether slots differ) of each leaked item."""
-        tokens, _, stand_for = templates.canonical(text)
-        found = self.windows.alignments(tokens)
-        if not found:
-            return []
-        values = stand_for()
-        matches = ((n, self.forms[n].match(shifts, tokens, values))
-                   for n, shifts in sorted(found.items()))
-        return [(self.ids[n], *m) for n, m in matches if m]
+        tokens, _, stand_for, words = templates.canonical(text)
+        best: dict[int, tuple[float, bool]] = {}
+        for n, shifts in self.written_windows.alignments(words).items():
+            if match := self.written[n].match(shifts, words, words):
+                best[n] = match
+        if found := self.windows.alignments(tokens):
+            values = stand_for()
+            for n, shifts in found.items():
+                match = self.forms[n].match(shifts, tokens, values)
+                if match and (n not in best or match[0] > best[n][0]):
+                    best[n] = match
+        return [(self.ids[n], *x) for n, x in sorted(best.items())]
 
 
 def _telling(slots: np.ndarray, size: int) -> np.ndarray:

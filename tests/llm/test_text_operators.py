@@ -190,6 +190,25 @@ def test_sentences_that_share_words_with_an_item_are_no_leaks():
     assert leaked(" ".join(words), " ".join(left_out)) == (20 / 26, False)
 
 
+@pytest.mark.parametrize("item,text", [
+    ("12 + 7 - 3", "Work out 12 + 7 - 3 in your head."),
+    ("2, 4, 8, 16, 32", "The row 1, 2, 4, 8, 16, 32, 64 doubles."),
+    ("What is 5 + 5?", "What is 5 + 5? 10"),
+    ("What is the capital of France?", "He asked: \"so What is the capital of France?\" Paris"),
+    ("法国的首都是哪里？", "今天的问题：法国的首都是哪里？答案是巴黎。"),
+    ("5加5等于多少？", "小明问5加5等于多少？10。"),
+    ("日本の首都はどこですか", "次の問題です。日本の首都はどこですか。東京です。")])
+def test_whole_copies_of_items_are_found(item, text):
+    assert leaked(item, text) == (1.0, False)
+
+
+def test_rows_of_numbers_leak_only_with_their_own_values():
+    assert leaked("12 + 7 - 3", "Work out 14 + 9 - 2 in your head.") is None
+    row = [str(i * i) + " x" for i in range(30)]
+    assert leaked(" ".join(row), " ".join(row[:20])) == (36 / 56, False)
+    assert leaked("法国的首都是哪里？", "德国的首都很大。") is None
+
+
 def test_warc_records_refer_to_their_response(spark):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n<title>T</title><p>Hi &amp; bye<script>x</script>"
     record = (b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n"
