@@ -28,9 +28,20 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep one document of each text, the one with the largest id."""
+    """Keep one document of each text, the one with the largest id.
+
+    A row that was delivered several times, with the same id and text, stays once.
+    """
     bound_batches(spark)
-    return _without(docs, exact_copies.copy_groups(docs).where("not kept"))
+    groups = store(exact_copies.copy_groups(docs), "copy-groups")
+    kept = _without(docs, groups.where("not kept"))
+    repeated = groups.where("kept").groupBy("doc_id").count().where("count > 1")
+    if repeated.isEmpty():
+        return kept
+    # Only these rows are compared by text again; most tables have none.
+    again = (kept.join(repeated, "doc_id", "left_semi")
+             .withColumn("_text", F.sha2(whole_text(), 256)).dropDuplicates(["doc_id", "_text"]))
+    return _without(kept, repeated).unionByName(again.select(docs.columns))
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

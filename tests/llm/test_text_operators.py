@@ -10,6 +10,7 @@ import pytest
 import sentencepiece
 import tiktoken
 
+import corpus_pipeline
 from dramwatch.llm import (
     bpe, decontamination, exact_copies, near_copies, personal_data, quality, queries,
     repeated_passages, secrets, token_counts, warc)
@@ -73,6 +74,15 @@ def test_exact_copies_even_when_tables_overflow(docs, empty, table_bytes):
     assert exact_copies.copy_groups(empty).count() == 0
 
 
+def test_rows_delivered_twice_stay_once(spark):
+    rows = [(1, "a", "x"), (1, "a", "x"), (2, "b", "x"), (3, "b", "x"), (3, "b", "x"), (4, None, "x"),
+            (5, "c", "x"), (None, "d", "x")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.distinct_documents(spark, table, "").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [rows[0], rows[3], rows[5], rows[6], rows[7]], key=str)
+
+
 def brute_components(texts):
     def shingles(t):
         w = re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower())
