@@ -20,9 +20,14 @@ def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that the quality network, trained on the folder's labels, rejects."""
+    """Drop documents that the quality network, trained on the folder's labels, rejects.
+
+    Without any label to train on, all documents stay.
+    """
     bound_batches(spark)
     model = quality.fit(docs, read_table(spark, folder, "labels"))
+    if not quality.is_trained(model):
+        return docs
     return (docs.withColumn("_score", quality.quality_score(spark, whole_text(), model))
             .where(F.col("_score") >= GOOD).select(docs.columns))
 

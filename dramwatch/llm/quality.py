@@ -120,6 +120,11 @@ def train(texts: list[bytes], labels: list[int], epochs: int = 8, batch: int = 3
     return model
 
 
+def is_trained(model: Model) -> bool:
+    """Whether there was any labelled text to fit the model to."""
+    return bool(model["out"].any())
+
+
 def _gradients(model: Model, texts: list[bytes], target: np.ndarray) -> Model:
     counts = np.array([max(1, -(-len(t) // HALF_CHUNK)) for t in texts])
     data = np.zeros(counts.sum() * HALF_CHUNK + WIDTH, np.uint8)

@@ -180,6 +180,13 @@ def test_reparameterised_benchmark_items(spark, empty):
     assert decontamination.find_leaks(empty, items).count() == 0
 
 
+@pytest.mark.parametrize("labels", [[], [(1, None), (2, None)]])
+def test_all_documents_stay_without_labels(spark, docs, tmp_path, labels):
+    spark.createDataFrame(labels, "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    got = corpus_pipeline.good_documents(spark, docs, str(tmp_path))
+    assert sorted(r.doc_id for r in got.collect()) == list(range(len(TEXTS)))
+
+
 def leaked(item, text):
     """(share, whether slots differ) of one item in one document, None if it didn't leak."""
     found = decontamination.Items([(1, item)]).leaks(decontamination.Templates(), text)
