@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 import binascii
 import bz2
+import hashlib
 import lzma
 import re
 import zlib
@@ -52,6 +53,9 @@ _ESCAPES = {
     "\\": re.compile(r"\\u\{([0-9A-Fa-f]{1,6})\}|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})"),
 }
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+")
+PIECE = 1 << 13          # compressed bytes read at once
 
 # A layer: its text, and for each character where it starts and ends in the
 # original text.  The original itself has no maps.
@@ -102,33 +106,71 @@ def _copy(layer: Layer, a: int, b: int, parts: list[str], starts: list[int], end
 
 
 def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed bytes, ``data`` itself if it isn't compressed, None if it is too large."""
+    """Decompressed bytes of all members, ``data`` itself if it isn't compressed, None if too large."""
     for magic, opener in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)),
                           (b"x", lambda: zlib.decompressobj()),
                           (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor)):
-        if data.startswith(magic):
+        out, at, members = bytearray(), 0, 0
+        while data.startswith(magic, at):
+            member = opener()
             try:
-                out = opener().decompress(data, MAX_LAYER_BYTES + 1)
+                while not member.eof and at < len(data):
+                    out += member.decompress(data[at:at + PIECE], MAX_LAYER_BYTES + 1 - len(out))
+                    at += PIECE
+                    if len(out) > MAX_LAYER_BYTES:
+                        return None
             except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
-                continue
-            return None if len(out) > MAX_LAYER_BYTES else out
+                break
+            members += 1
+            at = min(at, len(data)) - len(member.unused_data)
+            while data.startswith(b"\0", at):   # padding between members
+                at += 1
+        if members or out:
+            return bytes(out)
     return data
 
 
+def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
+    """Places of base64 runs: each line by itself, and lines that may be one wrapped block.
+
+    The lines of a block are equally long but for the first and the last.  A
+    word on the line before or after it looks the same, so blocks are also
+    given without their first and last line.
+    """
+    for m in _BASE64.finditer(text):
+        yield [m.span()]
+    for m in _WRAPPED.finditer(text):
+        lines = [x.span() for x in _LINE.finditer(text, *m.span())]
+        widths = [b - a for a, b in lines]
+        i = 0
+        while i < len(lines) - 1:
+            j = i + 1
+            while j + 1 < len(lines) and widths[j] == widths[i + 1] >= widths[j + 1]:
+                j += 1
+            for first, end in ((i, j + 1), (i, j), (i + 1, j + 1), (i + 1, j)):
+                if end - first > 1:
+                    yield lines[first:end]
+            i = j
+
+
 def _decoded_blocks(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
     """Layers inside base64 runs; a bare span stands for one too large to open."""
-    for m in _BASE64.finditer(layer[0]):
-        body = m[0].rstrip("=").replace("-", "+").replace("_", "/")
+    for lines in _base64_runs(layer[0]):
+        body = "".join(layer[0][a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
         if len(body) % 4 == 1:
             continue
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        span = _original(layer, *m.span())
-        seen = 0
-        while (out := _unpacked(data)) is not None and out is not data and seen < 8:
-            data, seen = out, seen + 1
+        span = _original(layer, lines[0][0], lines[-1][1])
+        unfolded: set[bytes] = set()
+        while (out := _unpacked(data)) is not None and out is not data:
+            digest = hashlib.sha256(out).digest()
+            if digest in unfolded:
+                break
+            unfolded.add(digest)
+            data = out
         if out is None:
             yield span
             continue
@@ -138,12 +180,12 @@ def _decoded_blocks(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
             continue
         if not text or not all(c.isprintable() or c in "\t\r\n" for c in text):
             continue
-        if seen or not text.isascii():
+        if unfolded or not text.isascii():
             yield text, [span[0]] * len(text), [span[1]] * len(text)
         else:
-            groups = [(m.start() + i // 3 * 4, min(m.start() + i // 3 * 4 + 4, m.end()))
-                      for i in range(len(text))]
-            where = [_original(layer, a, b) for a, b in groups]
+            places = [i for a, b in lines for i in range(a, b)]
+            where = [_original(layer, places[i // 3 * 4], places[min(i // 3 * 4 + 3, len(body) - 1)] + 1)
+                     for i in range(len(text))]
             yield text, [a for a, _ in where], [b for _, b in where]
 
 

@@ -2,6 +2,7 @@
 
 import base64
 import collections
+import gzip
 import hashlib
 import re
 import zlib
@@ -154,6 +155,21 @@ def test_secrets_in_nested_layers():
     assert secrets.find_spans("") == [] and secrets.find_spans("a%%zz" * 50) == []
 
 
+def test_secrets_in_wrapped_blocks_and_later_members():
+    # Made-up credentials.
+    secret = b'password = "not-a-real-one"'
+    noise = " ".join(hashlib.sha256(b"%d" % i).hexdigest()[:9] for i in range(60)).encode()
+    deep = secret
+    for _ in range(12):
+        deep = zlib.compress(deep)
+    for data in (b"a" * 50 + b" " + secret + b" and more" * 9, gzip.compress(noise + b" " + secret),
+                 gzip.compress(noise) + gzip.compress(secret), deep):
+        block = base64.encodebytes(data).decode()
+        text = f"see\n{block}end"
+        found = [s for s in secrets.find_spans(text) if s[0] == "assign"]
+        assert found and all(4 <= a < b <= 4 + len(block) and not p for _, a, b, p in found)
+
+
 def test_quality_on_held_out_texts():
     good = [" ".join(WORDS[(i * j) % 90] for j in range(1, 40 + i % 9)) for i in range(1, 160)]
     bad = [t.replace(" ", "### ") for t in good]
