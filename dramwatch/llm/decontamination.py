@@ -317,7 +317,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
         own = items if blocks == 1 else items.where(
             F.pmod(F.xxhash64("item", "body"), F.lit(blocks)) == block)
         rows = sorted((r.item, r.body) for r in own.distinct().toLocalIterator())
-        found = (docs.select(F.col(id_column), _leak_column(spark, rows, whole_text(text)).alias("leak"))
-                 .select(id_column, F.inline("leak")))
+        # As a named column Spark would compute it twice, to skip documents without leaks.
+        found = docs.select(id_column, F.inline(_leak_column(spark, rows, whole_text(text))))
         out = found if out is None else out.unionByName(found)
     return out
