@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from dramwatch.llm import (
     bpe, decontamination, exact_copies, near_copies, personal_data, quality, repeated_passages,
-    secrets, token_counts)
+    secrets, token_counts, url_filters)
 from dramwatch.llm.spans import by_pattern, count_kind, listing
 from dramwatch.llm.texts import read_table, whole_text
 
@@ -90,3 +90,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of document and benchmark item that leaked into it, also with other numbers or names."""
     return decontamination.find_leaks(read_table(spark, folder, "documents"),
                                       read_table(spark, folder, "benchmark"))
+
+
+# Hosts and paths that a crawl keeps or leaves out.
+URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
+             ("com", "/fr/", "allow"), ("com", "/de/", "block")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the rules allow or block each page's URL, and which rule decided."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")

@@ -44,7 +44,11 @@ def store(df: DataFrame, job: str) -> DataFrame:
 
 def word_hashes(text: str | bytes) -> np.ndarray:
     """64-bit hashes of the words between ASCII white space (space and \\t to \\r)."""
-    words = (text.encode() if isinstance(text, str) else text).split()
+    return hash_words((text.encode() if isinstance(text, str) else text).split())
+
+
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
     if not words:
         return np.empty(0, np.uint64)
     column = np.empty(len(words), object)
