@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, daily_counts, episodes, feature_quality, features, incremental, ingest_jobs, itemsets,
-    labels, maintenance, models, reliability, reports, sensors, similar_failures)
+    alerts, cell_sketches, daily_counts, episodes, feature_quality, features, hazard, incremental,
+    ingest_jobs, itemsets, labels, maintenance, models, reliability, reports, seasonal, sensors,
+    similar_failures, spares, surges)
 from dramwatch.plans.fleet import GRID_END, GRID_START, FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -318,6 +319,33 @@ def cohort_rate_shifts(spark: SparkSession, root: str) -> DataFrame:
 
 # -- labels and alerting -----------------------------------------------------
 
+def explain_error_surge(spark: SparkSession, root: str) -> DataFrame:
+    """Days with a surge of corrected errors, and the smallest group of servers behind each."""
+    return surges.explain_error_surge(FleetData(spark, root))
+
+
+def failure_hazard_factors(spark: SparkSession, root: str) -> DataFrame:
+    """How much each server trait raises the risk of memory failure, all others being equal."""
+    return hazard.failure_hazard_factors(FleetData(spark, root))
+
+
+def plan_spare_stock(spark: SparkSession, root: str) -> DataFrame:
+    """Spare DIMMs that each site needs to last until the next delivery."""
+    return spares.plan_spare_stock(FleetData(spark, root))
+
+
+def sensor_seasonal_residuals(spark: SparkSession, root: str) -> DataFrame:
+    """Telemetry readings against what their daily and weekly cycles predict."""
+    return seasonal.sensor_seasonal_residuals(seasonal.stored_readings(FleetData(spark, root)))
+
+
+def any_period_distinct_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct faulty cells per server in each month and all three, from stored daily summaries."""
+    path = run_dir(spark, "daily_cells")
+    cell_sketches.store_daily_cells(FleetData(spark, root), path)
+    return cell_sketches.distinct_cells(spark, path)
+
+
 def _labels(data: FleetData) -> DataFrame:
     return labels.failure_labels(features.grid_for(data), data.failures)
 

@@ -21,7 +21,8 @@ from dramwatch.streaming.common import read_landing, to_batches, to_table
 from dramwatch.streaming.copies import RecentCopies
 
 
-def _key_types(schema: StructType, names: list[str]) -> dict[str, str]:
+def key_types(schema: StructType, names: list[str]) -> dict[str, str]:
+    """Type names of the given columns."""
     return {name: schema[name].dataType.simpleString() for name in names}
 
 
@@ -45,7 +46,7 @@ def ingest_ce_stream(spark: SparkSession, source: str, servers: DataFrame, out:
     """
     rows = _ce_rows(spark, source, servers, max_files)
     copies = RecentCopies(f"{checkpoint}/ce_recent",
-                          _key_types(schemas.CE_ADDRESSES, schemas.CE_RECORD_COLUMNS),
+                          key_types(schemas.CE_ADDRESSES, schemas.CE_RECORD_COLUMNS),
                           "ingested_at", copy_window)
 
     def write_good(batch: DataFrame, batch_id: int) -> None:
@@ -112,7 +113,8 @@ def dedup_mce_stream(spark: SparkSession, source: str, out: str, checkpoint: str
                       f"{checkpoint}/progress", available_now=available_now)
 
 
-def _clean_mce(raw: DataFrame, servers: DataFrame, error_codes: DataFrame) -> DataFrame:
+def clean_mce(raw: DataFrame, servers: DataFrame, error_codes: DataFrame) -> DataFrame:
+    """Usable machine-check rows with the catalog's unit and severity."""
     rows = ingest.mce_rows(raw, servers).filter(F.col("reason").isNull())
     catalog = F.broadcast(error_codes.select(F.col("code").alias("error_code"), "unit",
                                              "severity"))
@@ -133,7 +135,7 @@ def memory_ue_alerts_stream(spark: SparkSession, source: str, servers: DataFrame
     rewrites the same rows instead of adding them again.
     """
     raw = _mce_rows(spark, source, servers, max_files)
-    qualifying = _clean_mce(raw, servers, error_codes).filter(ingest.is_memory_ue())
+    qualifying = clean_mce(raw, servers, error_codes).filter(ingest.is_memory_ue())
     keys = ["server_id", "event_date"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
