@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from dramwatch.llm.spans import SPAN_TYPE
 from dramwatch.llm.texts import whole_text
+from dramwatch.operators.topk import top_k
 
 KINDS = ("email", "ip", "card", "phone")
 
@@ -248,26 +250,54 @@ def _placed(region: str, kind: str, a: int, b: int, new: str):
     return head + new + region[b:], [(kind, len(head), len(head) + len(new))]
 
 
-def fit_field(docs: DataFrame, text: str = "text", sample: int = 300) -> Weights:
-    """Train on at most ``sample`` documents that hold a pattern match.
+EXAMPLES = 75            # documents that each kind is learnt from
+AROUND = 200             # characters kept around a match
 
-    A corpus without any gives empty weights, with which the field adds no spans.
+
+def _first_matches(text: Column) -> Column:
+    """The first match of each kind in a text, with what stands around it."""
+    @F.arrow_udf("array<struct<kind:string,around:string>>")
+    def find(texts: pa.Array) -> pa.Array:
+        out = []
+        for text in (t.as_py() for t in texts):
+            first = ((k, next(pattern_matches(k, text), None)) for k in KINDS)
+            out.append([{"kind": k, "around": text[max(0, m[0] - AROUND):m[1] + AROUND]}
+                        for k, m in first if m and m[1] - m[0] <= AROUND])
+        return pa.array(out, pa.list_(pa.struct([("kind", pa.string()), ("around", pa.string())])))
+
+    return find(text)
+
+
+def fit_field(docs: DataFrame, text: str = "text", examples: int = EXAMPLES) -> Weights:
+    """Train on pattern matches from at most ``examples`` documents for each kind.
+
+    All documents are searched.  A hash of the match and what surrounds it decides which
+    are taken, so the weights don't depend on the order of rows or files.  A corpus
+    without any match gives empty weights, with which the field adds no spans.
     """
-    rows = (docs.select(whole_text(text).alias("text"))
-            .where(F.col("text").rlike(r"[0-9]@[A-Za-z]|\+[0-9]|[0-9]{3}")
-                   & (F.length("text") < 20_000)).limit(sample).collect())
-    return train(examples_from([r.text for r in rows]))
+    found = docs.select(F.inline(_first_matches(whole_text(text)))).distinct() \
+        .withColumn("order", F.xxhash64("around"))
+    rows = top_k(found, ["kind"], [F.col("order"), F.col("around")], examples, ["around"]).collect()
+    rows.sort(key=lambda r: (r.order, r.around, r.kind))
+    return train(examples_from([r.around for r in rows]))
 
 
 def find_spans(text: str, weights: Weights) -> list[tuple[str, int, int, bool]]:
     """All spans of a text, by kind and then start."""
     found = [(k, a, b, True) for k in KINDS for a, b in pattern_matches(k, text)]
-    taken = sorted((a, b) for _, a, b, _ in found)
+    starts, ends = [], []    # of stretches that pattern matches cover
+    for a, b in sorted((a, b) for _, a, b, _ in found):
+        if ends and a < ends[-1]:
+            ends[-1] = max(ends[-1], b)
+        else:
+            starts.append(a)
+            ends.append(b)
     if any(weights.values()):
         for start, end in regions(text):
             for kind, a, b in best_segments(text[start:end], weights):
                 a, b = a + start, b + start
-                if not any(x < b and a < y for x, y in taken):
+                near = bisect_right(ends, a)     # the first that ends behind the start
+                if near == len(starts) or starts[near] >= b:
                     found.append((kind, a, b, False))
     return sorted(found, key=lambda s: (KINDS.index(s[0]), s[1], s[2]))
 

@@ -18,6 +18,7 @@ import lzma
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -26,9 +27,9 @@ from pyspark.sql import functions as F
 from dramwatch.llm.spans import SPAN_TYPE
 
 KINDS = ("assign", "access", "hex")
-# Compressed data that unfolds to more than this is not opened but reported as
-# "packed", so that it is never passed over in silence.
+# Compressed data that unfolds to more than this is read in pieces that overlap.
 MAX_LAYER_BYTES = 64 << 20
+PIECE_BYTES, OVERLAP_BYTES = 8 << 20, 1 << 16
 
 _ASSIGN = re.compile(r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?"""
                      r"([A-Za-z0-9+/_.=-]+)", re.I | re.A)
@@ -55,11 +56,26 @@ _ESCAPES = {
 _BASE64 = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}={0,2}")
 _WRAPPED = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{16,}+(?:\r?\n[ \t]*+[A-Za-z0-9+/_-]++)++={0,2}")
 _LINE = re.compile(r"[A-Za-z0-9+/_-]+")
-PIECE = 1 << 13          # compressed bytes read at once
+PIECE = 1 << 10          # compressed bytes read at once: they may unfold a thousandfold
+
+# Packed data in base64 begins like this: gzip, zlib, bzip2 and xz.
+_PACKED = ("H4sI", "eAE", "eF4", "eJw", "eNo", "QlpoO", "/Td6W")
+
+
+class Everywhere:
+    """The same place for each of ``size`` characters."""
+
+    def __init__(self, place: int, size: int) -> None:
+        self.place, self.size = place, size
+
+    def __getitem__(self, at: int | slice) -> int | list[int]:
+        return self.place if isinstance(at, int) else [self.place] * len(range(*at.indices(self.size)))
+
 
 # A layer: its text, and for each character where it starts and ends in the
 # original text.  The original itself has no maps.
-Layer = tuple[str, list[int] | None, list[int] | None]
+Places = list[int] | Everywhere | None
+Layer = tuple[str, Places, Places]
 
 
 def _original(layer: Layer, start: int, end: int) -> tuple[int, int]:
@@ -105,40 +121,84 @@ def _copy(layer: Layer, a: int, b: int, parts: list[str], starts: list[int], end
     ends += range(a + 1, b + 1) if layer[2] is None else layer[2][a:b]
 
 
-def _unpacked(data: bytes) -> bytes | None:
-    """Decompressed bytes of all members, ``data`` itself if it isn't compressed, None if too large."""
-    for magic, opener in ((b"\x1f\x8b", lambda: zlib.decompressobj(31)),
-                          (b"x", lambda: zlib.decompressobj()),
-                          (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor)):
-        out, at, members = bytearray(), 0, 0
+_OPENERS = ((b"\x1f\x8b", lambda: zlib.decompressobj(31)), (b"x", lambda: zlib.decompressobj()),
+            (b"BZh", bz2.BZ2Decompressor), (b"\xfd7zXZ", lzma.LZMADecompressor))
+
+
+def _unfolding(data: bytes) -> Iterator[bytes]:
+    """Decompressed parts of all members; none if ``data`` isn't compressed."""
+    for magic, opener in _OPENERS:
+        at, found = 0, False
         while data.startswith(magic, at):
             member = opener()
             try:
                 while not member.eof and at < len(data):
-                    out += member.decompress(data[at:at + PIECE], MAX_LAYER_BYTES + 1 - len(out))
+                    part = member.decompress(data[at:at + PIECE])
                     at += PIECE
-                    if len(out) > MAX_LAYER_BYTES:
-                        return None
+                    found |= bool(part)
+                    yield part
             except (zlib.error, OSError, EOFError, lzma.LZMAError, ValueError):
                 break
-            members += 1
+            found = True
             at = min(at, len(data)) - len(member.unused_data)
             while data.startswith(b"\0", at):   # padding between members
                 at += 1
-        if members or out:
-            return bytes(out)
-    return data
+        if found:
+            return
+
+
+def _unpacked(data: bytes) -> Iterator[bytes]:
+    """What ``data`` holds once unfolded: in one piece, or in overlapping ones if it is very large."""
+    out, large = bytearray(), False
+    for part in _unfolding(data):
+        out += part
+        large |= len(out) > MAX_LAYER_BYTES
+        if large and len(out) >= PIECE_BYTES:
+            yield bytes(out)
+            del out[:-OVERLAP_BYTES]
+    if out:
+        yield bytes(out)
+
+
+def _contents(data: bytes) -> Iterator[bytes]:
+    """``data`` itself, or what is left when all compression around it is undone."""
+    work, seen = [data], set()
+    while work:
+        data = work.pop()
+        digest = hashlib.sha256(data).digest()
+        if digest in seen:
+            continue
+        seen.add(digest)
+        opened = False
+        for inner in _unpacked(data):
+            opened = True
+            if inner[:1] in (b"\x1f", b"x", b"B", b"\xfd"):
+                work.append(inner)
+            else:
+                yield inner
+        if not opened:
+            yield data
 
 
 def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
     """Places of base64 runs: each line by itself, and lines that may be one wrapped block.
 
-    The lines of a block are equally long but for the first and the last.  A
-    word on the line before or after it looks the same, so blocks are also
-    given without their first and last line.
+    A slash may belong to the block or end a path before it, so a line is also read
+    from behind its slashes: once for each of the four ways to cut it into groups, and
+    wherever packed data begins.  The lines of a block are equally long but for the
+    first and the last.  A word on the line before or after it looks the same, so
+    blocks are also given without their first and last line.
     """
     for m in _BASE64.finditer(text):
-        yield [m.span()]
+        start, end = m.span()
+        yield [(start, end)]
+        cuts, slash = {0}, text.find("/", start, end)
+        while 0 <= slash < end - 16:
+            cut = (slash + 1 - start) % 4
+            if cut not in cuts or text.startswith(_PACKED, slash + 1):
+                cuts.add(cut)
+                yield [(slash + 1, end)]
+            slash = text.find("/", slash + 1, end)
     for m in _WRAPPED.finditer(text):
         lines = [x.span() for x in _LINE.finditer(text, *m.span())]
         widths = [b - a for a, b in lines]
@@ -153,40 +213,29 @@ def _base64_runs(text: str) -> Iterator[list[tuple[int, int]]]:
             i = j
 
 
-def _decoded_blocks(layer: Layer) -> Iterator[Layer | tuple[int, int]]:
-    """Layers inside base64 runs; a bare span stands for one too large to open."""
+def _decoded_blocks(layer: Layer) -> Iterator[Layer]:
+    """Layers inside base64 runs.
+
+    Bytes that aren't UTF-8 are replaced, and null bytes left out: text in two-byte
+    characters then reads like any other.
+    """
     for lines in _base64_runs(layer[0]):
         body = "".join(layer[0][a:b] for a, b in lines).rstrip("=").replace("-", "+").replace("_", "/")
-        if len(body) % 4 == 1:
-            continue
+        body = body[:len(body) - (len(body) % 4 == 1)]
         try:
             data = base64.b64decode(body + "=" * (-len(body) % 4))
         except binascii.Error:
             continue
-        span = _original(layer, lines[0][0], lines[-1][1])
-        unfolded: set[bytes] = set()
-        while (out := _unpacked(data)) is not None and out is not data:
-            digest = hashlib.sha256(out).digest()
-            if digest in unfolded:
-                break
-            unfolded.add(digest)
-            data = out
-        if out is None:
-            yield span
-            continue
-        try:
-            text = data.decode()
-        except UnicodeDecodeError:
-            continue
-        if not text or not all(c.isprintable() or c in "\t\r\n" for c in text):
-            continue
-        if unfolded or not text.isascii():
-            yield text, [span[0]] * len(text), [span[1]] * len(text)
-        else:
-            places = [i for a, b in lines for i in range(a, b)]
-            where = [_original(layer, places[i // 3 * 4], places[min(i // 3 * 4 + 3, len(body) - 1)] + 1)
-                     for i in range(len(text))]
-            yield text, [a for a, _ in where], [b for _, b in where]
+        start, end = _original(layer, lines[0][0], lines[-1][1])
+        for inner in _contents(data):
+            text = inner.replace(b"\0", b"").decode("utf-8", "replace")
+            if inner is data and len(text) == len(data) and text.isascii():
+                places = [i for a, b in lines for i in range(a, b)]
+                where = [_original(layer, places[i // 3 * 4], places[min(i // 3 * 4 + 3, len(body) - 1)] + 1)
+                         for i in range(len(text))]
+                yield text, [a for a, _ in where], [b for _, b in where]
+            elif text:
+                yield text, Everywhere(start, len(text)), Everywhere(end, len(text))
 
 
 def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
@@ -204,15 +253,12 @@ def find_spans(text: str) -> list[tuple[str, int, int, bool]]:
                     known.add(span)
                     found.add((*span, False))
         inner = [x for mark in _ESCAPES if mark in layer[0] and (x := _unescaped(layer, mark))]
-        for new in (*inner, *_decoded_blocks(layer)):
-            if len(new) == 2:
-                found.add(("packed", *new, False))
-                continue
+        for new in chain(inner, _decoded_blocks(layer)):
             key = (new[0], new[1][0], new[2][-1]) if new[0] else None
             if key and key not in seen:
                 seen.add(key)
                 work.append(new)
-    order = {k: i for i, k in enumerate((*KINDS, "packed"))}
+    order = {k: i for i, k in enumerate(KINDS)}
     return sorted(found, key=lambda s: (s[1], order[s[0]], s[2]))
 
 

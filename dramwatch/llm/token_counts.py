@@ -22,6 +22,7 @@ from dramwatch.llm.texts import whole_text
 
 SPACE = "▁"
 CACHE_ENTRIES = 500_000
+CACHED_LENGTH = 40       # longer pre-tokens rarely return and would fill the memory
 pre_tokens = re.compile(f"{SPACE}+[^{SPACE}]*").findall
 
 
@@ -50,6 +51,9 @@ class Counter(dict):
         if not text:
             return 0
         found = pre_tokens(SPACE + text.replace(" ", SPACE))
+        long = [w for w in found if len(w) > CACHED_LENGTH]
+        if long:
+            found = [w for w in found if len(w) <= CACHED_LENGTH]
         missing = [w for w in set(found) if w not in self]
         if missing:
             if len(self) > CACHE_ENTRIES:
@@ -62,7 +66,8 @@ class Counter(dict):
             while part := list(islice(todo, 4096)):
                 ids = self.library.encode([w[1:] for w in part], num_threads=1)
                 self.update((w, len(x) or 1) for w, x in zip(part, ids))
-        return sum(map(self.__getitem__, found))
+        ids = self.library.encode([w[1:] for w in long], num_threads=1) if long else ()
+        return sum(map(self.__getitem__, found)) + sum(len(x) or 1 for x in ids)
 
 
 _counters: dict[int, Counter] = {}

@@ -1,8 +1,8 @@
 """Derived WARC records: metadata and plain text of crawled responses.
 
 Each ``response`` record gives a ``metadata`` record with what the server sent
-about the page and a ``conversion`` record with its plain text.  Both refer to
-the response by its record id and keep its target, date and payload digest.
+about the page and, if it is text, a ``conversion`` record with its plain text.  Both
+refer to the response by its record id and keep its target, date and payload digest.
 """
 
 from __future__ import annotations
@@ -28,18 +28,39 @@ _ARROW_TYPE = pa.list_(pa.struct(
     + [("source_headers", pa.map_(pa.string(), pa.string())), ("block", pa.binary()),
        ("record", pa.binary())]))
 
-_HIDDEN = re.compile(r"<!--.*?-->|<(script|style|noscript|template|head)\b.*?</\1\s*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(?:(!--)|(script|style|noscript|template|head)\b)", re.I)
+_ENDS = {"!--": re.compile("-->")} | {t: re.compile(rf"</{t}\s*>", re.I)
+                                      for t in ("script", "style", "noscript", "template", "head")}
 _BREAKS = re.compile(r"</?(?:p|div|br|li|ul|ol|h[1-6]|tr|table|section|article|header|footer|nav|"
-                     r"blockquote|pre|title|hr)\b[^>]*>", re.I)
+                     r"blockquote|pre|title|hr)\b[^<>]*>", re.I)
 _TAG = re.compile(r"<[^<>]*>")
 _SPACES = re.compile(r"[^\S\n]+")
 _CHUNK = re.compile(rb"\s*([0-9A-Fa-f]+)[^\n]*\n")
 _LINES = re.compile(r" ?\n[ \n]*")
 
 
+def _visible(page: str) -> str:
+    """The page without comments, scripts and the like; those that never end stay.
+
+    An end that is missing once is not looked for again, so the time is linear.
+    """
+    parts, at, endless = [], 0, set()
+    for m in _HIDDEN.finditer(page):
+        kind = (m[1] or m[2]).lower()
+        if m.start() < at or kind in endless:
+            continue
+        end = _ENDS[kind].search(page, m.end())
+        if end is None:
+            endless.add(kind)
+            continue
+        parts += page[at:m.start()], " "
+        at = end.end()
+    return "".join(parts) + page[at:]
+
+
 def plain_text(page: str) -> str:
     """Visible text of an HTML page, one line per block element."""
-    text = _TAG.sub("", _BREAKS.sub("\n", _HIDDEN.sub(" ", page)))
+    text = _TAG.sub("", _BREAKS.sub("\n", _visible(page)))
     return _LINES.sub("\n", _SPACES.sub(" ", html.unescape(text))).strip()
 
 
@@ -85,6 +106,23 @@ def _payload(headers: dict[str, str], body: bytes) -> bytes:
         return body
 
 
+def _content(declared: str, payload: bytes) -> str | None:
+    """"html", "text" (to be kept as it is) or None for anything else.
+
+    Without a declared type the payload decides: null bytes mean it isn't text.
+    """
+    kind = declared.partition(";")[0].strip().lower()
+    if not kind:
+        start = payload[:1024].lstrip().lower()
+        if b"\0" in payload[:1024]:
+            return None
+        return "html" if start.startswith(b"<") or b"<html" in start else "text"
+    if kind in ("text/html", "application/xhtml+xml"):
+        return "html"
+    plain = kind.startswith("text/") or kind.endswith(("json", "xml", "javascript"))
+    return "text" if plain else None
+
+
 def digest(block: bytes) -> str:
     """SHA-1 in base32, the form in which WARC files give digests."""
     return "sha1:" + base64.b32encode(hashlib.sha1(block).digest()).decode()
@@ -110,7 +148,8 @@ def _derived(kind: str, source: dict[str, str], block: bytes, content_type: str,
 def derive(record: bytes | None) -> list[dict]:
     """Metadata and conversion record of one response record.
 
-    Other record types and bytes that aren't a WARC record give none.  A
+    Other record types and bytes that aren't a WARC record give none.  Plain text
+    is converted as it is; images and other binary content have metadata only.  A
     response without a digest gets one of its payload as received.
     """
     version, source, block = parse_headers(record or b"")
@@ -121,20 +160,30 @@ def derive(record: bytes | None) -> list[dict]:
     status, http, body = parse_headers(block)
     payload = _payload(http, body)
     source_digest = _get(source, "warc-payload-digest") or digest(body)
-    charset = re.search(r"charset=[\"']?([\w.:-]+)", _get(http, "content-type") or "", re.I)
+    declared = _get(http, "content-type") or ""
+    content = _content(declared, payload)
+    charset = re.search(r"charset=[\"']?([\w.:-]+)", declared, re.I)
     try:
         page = payload.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
         page = payload.decode("utf-8", "replace")
-    text = plain_text(page)
-    title = re.search(r"<title[^>]*>(.*?)</title", page, re.S | re.I)
-    fields = {"http-status": status, **{f"http-{k.lower()}": v for k, v in http.items()},
-              "title": " ".join(html.unescape(title[1]).split()) if title else "",
-              "text-length": str(len(text)), "links": str(len(re.findall(r"<a\s[^>]*href", page, re.I)))}
+    fields = {"http-status": status, **{f"http-{k.lower()}": v for k, v in http.items()}}
+    text = None
+    if content == "html":
+        text = plain_text(page)
+        title = re.search(r"<title[^<>]*>([^<]*)", page, re.I)
+        fields |= {"title": " ".join(html.unescape(title[1]).split()) if title else "",
+                   "links": str(len(re.findall(r"<a\s[^<>]*?href", page, re.I)))}
+    elif content == "text":
+        text = page
+    if text is not None:
+        fields["text-length"] = str(len(text))
     about = "".join(f"{k}: {v}\r\n" for k, v in fields.items()).encode()
-    return [_derived("metadata", source, about, "application/warc-fields", source_digest, http),
-            _derived("conversion", source, text.encode(), "text/plain; charset=utf-8",
-                     source_digest, http)]
+    out = [_derived("metadata", source, about, "application/warc-fields", source_digest, http)]
+    if text is not None:
+        out.append(_derived("conversion", source, text.encode(), "text/plain; charset=utf-8",
+                            source_digest, http))
+    return out
 
 
 def derived_records(record: Column) -> Column:

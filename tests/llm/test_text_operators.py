@@ -10,6 +10,7 @@ import zlib
 import pytest
 import sentencepiece
 import tiktoken
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from dramwatch.llm import (
@@ -170,6 +171,38 @@ def test_secrets_in_wrapped_blocks_and_later_members():
         assert found and all(4 <= a < b <= 4 + len(block) and not p for _, a, b, p in found)
 
 
+@pytest.mark.parametrize("data", [
+    'password = "not-a-real-one"'.encode("utf-16"), b'password = "not-a-real-one"\0\0',
+    'password = "not-a-real-one"\u200b'.encode(), gzip.compress(b'caf\xe9 password = "not-a-real-one"')])
+def test_secrets_beside_odd_bytes(data):
+    # Made-up credentials.
+    block = base64.b64encode(data).decode()
+    for text in (f"see {block} here", f"https://example.org/files/{block}"):
+        found = [s for s in secrets.find_spans(text) if s[0] == "assign"]
+        assert found and all(text.index(block[:8]) <= a < b <= text.index(block) + len(block) for _, a, b, _ in found)
+
+
+def test_secret_in_a_very_large_layer(monkeypatch):
+    monkeypatch.setattr(secrets, "MAX_LAYER_BYTES", 1 << 20)
+    monkeypatch.setattr(secrets, "PIECE_BYTES", 1 << 19)
+    data = zlib.compress(b" " * 3_000_000 + b'password = "not-a-real-one"' + b" " * 3_000_000)   # made up
+    assert [s[0] for s in secrets.find_spans(base64.b64encode(data).decode())] == ["assign"]
+
+
+def test_field_is_the_same_for_any_order_of_rows(spark):
+    # Made-up contact details; one kind only occurs late and in a long text.
+    rows = [(f"call +1 ({200 + i}) 555-{1000 + 7 * i} in 2024",) for i in range(90)] + [
+        ("x " * 30_000 + "card 4111 1111 1111 1111 on file",), (None,), ("",)]
+    table = spark.createDataFrame(rows, "text string")
+    field = personal_data.fit_field(table.coalesce(1))
+    assert field == personal_data.fit_field(table.repartition(7).orderBy(F.desc("text")))
+    text = "paid by 4111.1111.1111.1111 yesterday"
+    assert [(k, text[a:b]) for k, a, b, _ in personal_data.find_spans(text, field)] == [("card", "4111.1111.1111.1111")]
+    assert not any(personal_data.fit_field(table.limit(0)).values())
+    got = table.select(personal_data.personal_spans(F.col("text"), field).alias("s")).collect()
+    assert sum(len(r.s) for r in got) == 91
+
+
 def test_quality_on_held_out_texts():
     good = [" ".join(WORDS[(i * j) % 90] for j in range(1, 40 + i % 9)) for i in range(1, 160)]
     bad = [t.replace(" ", "### ") for t in good]
@@ -253,3 +286,18 @@ def test_warc_records_refer_to_their_response(spark):
     assert about.source_digest == "sha1:ABC" and about.source_headers["Content-Type"] == "text/html"
     assert bytes(text.block) == b"T\nHi & bye"
     assert b"WARC-Refers-To: <urn:uuid:1>\r\n" in bytes(text.record)
+
+
+@pytest.mark.parametrize("kind,body,text", [
+    ("image/png", b"\x89PNG\r\n<p>\0", None), ("text/plain", b"if a <b and c> d", "if a <b and c> d"),
+    ("", b"if a <b and c> d", "if a <b and c> d"), ("", b"<p>if a</p>", "if a"), ("", b"\0\1", None),
+    ("text/html", b"a <!-- b --> c <!-- d", "a c <!-- d"), ("text/html", b"<SCRIPT>x</script ><b>y</b>", "y")])
+def test_only_text_is_converted(kind, body, text):
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: " + kind.encode() + b"\r\n\r\n" + body
+    records = warc.derive(b"WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:1>\r\n\r\n" + http)
+    assert [r["block"].decode() for r in records[1:]] == ([] if text is None else [text])
+
+
+def test_endless_tags_take_linear_time():
+    for tag in ("<!-- ", "<script> ", "<p ", "<title> ", "<a x"):
+        assert len(warc.plain_text(tag * 400_000)) < 3_000_000
