@@ -44,6 +44,7 @@ class Counter(dict):
         super().__init__()
         self.library = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.frequent = frequent
+        self.long: dict[str, int] = {}    # long pre-tokens of the text at hand
         self.update(frequent)
 
     def count(self, text: str) -> int:
@@ -51,9 +52,6 @@ class Counter(dict):
         if not text:
             return 0
         found = pre_tokens(SPACE + text.replace(" ", SPACE))
-        long = [w for w in found if len(w) > CACHED_LENGTH]
-        if long:
-            found = [w for w in found if len(w) <= CACHED_LENGTH]
         missing = [w for w in set(found) if w not in self]
         if missing:
             if len(self) > CACHE_ENTRIES:
@@ -65,9 +63,14 @@ class Counter(dict):
             todo = iter(missing)
             while part := list(islice(todo, 4096)):
                 ids = self.library.encode([w[1:] for w in part], num_threads=1)
-                self.update((w, len(x) or 1) for w, x in zip(part, ids))
-        ids = self.library.encode([w[1:] for w in long], num_threads=1) if long else ()
-        return sum(map(self.__getitem__, found)) + sum(len(x) or 1 for x in ids)
+                for w, x in zip(part, ids):
+                    (self if len(w) <= CACHED_LENGTH else self.long)[w] = len(x) or 1
+        total = sum(map(self.__getitem__, found))
+        self.long.clear()
+        return total
+
+    def __missing__(self, word: str) -> int:
+        return self.long[word]
 
 
 _counters: dict[int, Counter] = {}
