@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dramwatch.plans import (
-    alerts, cell_sketches, daily_counts, episodes, feature_quality, features, hazard, incremental,
-    ingest_jobs, itemsets, labels, maintenance, models, reliability, reports, seasonal, sensors,
-    similar_failures, spares, surges)
+    alerts, cell_regions, cell_sketches, daily_counts, episodes, feature_quality, features, hazard,
+    incremental, ingest_jobs, itemsets, labels, maintenance, models, reliability, reports, seasonal,
+    sensors, sequences, similar_failures, spares, surges)
 from dramwatch.plans.fleet import GRID_END, GRID_START, FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -346,6 +346,11 @@ def any_period_distinct_cells(spark: SparkSession, root: str) -> DataFrame:
     return cell_sketches.distinct_cells(spark, path)
 
 
+def faulty_cell_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Connected damaged regions within memory banks."""
+    return cell_regions.faulty_cell_regions(FleetData(spark, root).ce)
+
+
 def _labels(data: FleetData) -> DataFrame:
     return labels.failure_labels(features.grid_for(data), data.failures)
 
@@ -601,6 +606,12 @@ def precursor_itemsets(spark: SparkSession, root: str) -> DataFrame:
     return itemsets.precursor_itemsets(data.failures, itemsets.event_kinds(data))
 
 
+def ordered_failure_precursors(spark: SparkSession, root: str) -> DataFrame:
+    """Sequences in which kinds of errors tend to set in before memory failures."""
+    data = _data(spark, root)
+    return sequences.ordered_failure_precursors(data.failures, itemsets.event_kinds(data))
+
+
 # Arrival times of the incremental merge job: the table is built as known at
 # the first and brought up to date with rows arriving until the second.
 MERGE_FROM = "2025-03-20 00:00:00"
