@@ -12,6 +12,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dramwatch.session import run_dir
+from dramwatch.sources.sinks import read_written, write_table
+
 BANK = ["server_id", "dimm_slot", "rank_id", "bank_id"]
 _BOX = ["_r", "_c"]
 
@@ -85,6 +88,10 @@ def faulty_cell_regions(ce: DataFrame, row_reach: int = 512, col_reach: int = 8,
             .select(*BANK, "_cell.*", F.lit(True).alias("_busy")))
     cells = (cells.join(busy, [*BANK, "row_addr", "col_addr"], "left")
              .withColumn("_core", F.col("_full") | F.coalesce("_busy", F.lit(False))))
+    # Stored, as all that follows starts from here.
+    path = run_dir(ce.sparkSession, "cell_regions")
+    write_table(cells, path)
+    cells = read_written(cells, path)
     core = cells.filter("_core")
     regions = _links(core, row_reach, col_reach).groupBy(*BANK).applyInPandas(
         _connected, core.select(*BANK, *_BOX).withColumn("region", F.lit("")).schema)
