@@ -73,10 +73,16 @@ def affected_samples(late: FleetData, grid: DataFrame) -> DataFrame:
 
 def merge_late_rows(spark: SparkSession, root: str, path: str, since: str,
                     until: str) -> int:
-    """Upsert the samples changed by rows arriving in (since, until]; returns changes."""
+    """Upsert the samples changed by rows arriving in (since, until]; returns changes.
+
+    A table that records how far it was merged goes on from there, whatever ``since`` says,
+    so no arrivals are left out.
+    """
     done = merged_through(spark, path)
-    if done is not None and done >= until:
-        return 0
+    if done is not None:
+        if done >= until:
+            return 0
+        since = done
     ensure_checkpoint_dir(spark)
     late = FleetData(spark, root, arrived_after=since, arrived_until=until)
     grid = features.grid_for(late)

@@ -10,7 +10,8 @@ def test_merge_equals_rebuild_and_repeats_as_no_op(spark, root001, tmp_path):
     path = str(tmp_path / "features")
     t, t2 = "2025-02-10 00:00:00", "2025-03-05 00:00:00"
     incremental.build_feature_table(spark, root001, path, t)
-    changed = incremental.merge_late_rows(spark, root001, path, t, t2)
+    # Asked to start too late, it still takes in what arrived since the table was built.
+    changed = incremental.merge_late_rows(spark, root001, path, "2025-03-01 00:00:00", t2)
     assert changed > 0
     got = incremental.read_feature_table(spark, path)
     data = FleetData(spark, root001, arrived_until=t2)
