@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from dramwatch.plans import (
     alerts, cell_regions, cell_sketches, daily_counts, episodes, feature_quality, features, hazard,
     incremental, ingest_jobs, itemsets, labels, maintenance, models, reliability, reports, seasonal,
-    sensors, sequences, similar_failures, spares, surges)
+    sensors, sequences, similar_failures, spares, surges, triggers)
 from dramwatch.plans.fleet import GRID_END, GRID_START, FleetData, StoredFleetData
 from dramwatch.sources.sinks import read_written, write_table
 from dramwatch.session import run_dir
@@ -329,6 +329,12 @@ def failure_hazard_factors(spark: SparkSession, root: str) -> DataFrame:
     return hazard.failure_hazard_factors(FleetData(spark, root))
 
 
+def event_kind_triggers(spark: SparkSession, root: str) -> DataFrame:
+    """How many events of each kind a memory event triggers on its server, and how soon."""
+    data = FleetData(spark, root)
+    return triggers.event_kind_triggers(triggers.memory_events(data), data.servers)
+
+
 def plan_spare_stock(spark: SparkSession, root: str) -> DataFrame:
     """Spare DIMMs that each site needs to last until the next delivery."""
     return spares.plan_spare_stock(FleetData(spark, root))
