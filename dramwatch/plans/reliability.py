@@ -7,13 +7,13 @@ anchor is paired with the raw rows of a storm.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dramwatch.functions.timecols import (
     US_PER_DAY, US_PER_HOUR, floor_div, hours_between, micros, parse_duration_us, ts_literal)
 from dramwatch.operators.survival import kaplan_meier
-from dramwatch.operators.windowtotals import window_totals
+from dramwatch.operators.windowtotals import totals_before, window_totals
 from dramwatch.oracle_sql import CLEAN_CE, CLEAN_MCE, FAILURES
 from dramwatch.plans.fleet import DATA_END, FleetData
 
@@ -107,13 +107,33 @@ def repair_effect(data: FleetData, window="7 days", end: str = DATA_END) -> Data
 CELL = ["dimm_slot", "rank_id", "bank_id", "row_addr", "col_addr"]
 
 
+def _active_cells(data: FleetData, window_us: int) -> DataFrame:
+    """Changes in each server's number of cells that erred within the window before ``t``.
+
+    A cell's errors are first reduced to their first and last time in each hour, to which
+    a storm on a few cells collapses.
+    """
+    hourly = (_ce_events(data, *CELL).withColumn("_h", floor_div(F.col("t"), US_PER_HOUR))
+              .groupBy("server_id", *CELL, "_h")
+              .agg(F.min("t").alias("_first"), F.max("t").alias("_last")))
+    order = Window.partitionBy("server_id", *CELL).orderBy("_h")
+    until = F.col("_last") + F.lit(window_us)
+    steps = hourly.select("server_id", F.array(
+        F.when(F.coalesce(F.col("_first") > F.lag(until).over(order), F.lit(True)),
+               F.struct(F.col("_first").alias("t"), F.lit(1).alias("cells_72h"))),
+        F.when(F.coalesce(F.lead("_first").over(order) > until, F.lit(True)),
+               F.struct(until.alias("t"), F.lit(-1).alias("cells_72h")))).alias("_steps"))
+    return steps.select("server_id", F.explode("_steps").alias("_step")).filter("_step IS NOT NULL") \
+        .select("server_id", "_step.*")
+
+
 def ue_precursor_counts(data: FleetData) -> DataFrame:
     """Corrected errors in the 24 and 72 hours before each uncorrected memory error.
 
     A storming server can log many uncorrected errors and huge numbers of
     corrected ones, so none are paired.  Records and errors are differences of
-    running totals; distinct cells come from one row per (server, hour, cell)
-    with its first and last time, to which a storm on a few cells collapses.
+    running totals, and so are distinct cells: each adds one when it starts to
+    err and takes it back when it has been quiet for 72 hours.
     """
     ue = data.memory_ue.select("record_id", "server_id",
                                F.col("collect_time").alias("ue_time"), "error_code")
@@ -125,15 +145,8 @@ def ue_precursor_counts(data: FleetData) -> DataFrame:
               .groupBy("server_id", "end")
               .agg(*[F.sum(F.when(F.col("hours") == h, F.col(m))).alias(f"{m}_{h}h")
                      for h in (24, 72) for m in ("records", "errors")]))
-    seen = (_ce_events(data, *CELL).withColumn("_h", floor_div(F.col("t"), US_PER_HOUR))
-            .groupBy("server_id", "_h", *CELL)
-            .agg(F.min("t").alias("_first"), F.max("t").alias("_last")))
-    start = F.col("end") - F.lit(72 * US_PER_HOUR)
-    cells = (anchors.withColumn("_h", F.explode(F.sequence(
-                 floor_div(start, US_PER_HOUR), floor_div(F.col("end"), US_PER_HOUR))))
-             .join(seen, ["server_id", "_h"])
-             .filter((F.col("_last") >= start) & (F.col("_first") < F.col("end")))
-             .groupBy("server_id", "end").agg(F.countDistinct(F.struct(*CELL)).alias("cells_72h")))
+    cells = totals_before(_active_cells(data, 72 * US_PER_HOUR), anchors.withColumnRenamed("end", "t"),
+                          ["server_id"], ["cells_72h"]).withColumnRenamed("t", "end")
     cols = ["records_24h", "errors_24h", "records_72h", "errors_72h", "cells_72h"]
     at = ["server_id", "end"]
     return (ue.withColumn("end", micros("ue_time")).join(totals, at, "left").join(cells, at, "left")
