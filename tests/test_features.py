@@ -1,5 +1,6 @@
 import pytest
 from comparison import assert_same_rows
+from pyspark.sql import functions as F
 
 from dramwatch import jobs
 from dramwatch.plans import features
@@ -15,3 +16,20 @@ from dramwatch.plans import features
 def test_feature_matches_sql(spark, root01, name, sql):
     df = getattr(jobs, name)(spark, root01)
     assert_same_rows(df, root01, sql)
+
+
+def test_grid_is_not_taken_for_small(spark, capsys):
+    """300 servers have 27,000 samples: too many to broadcast below 50 KB."""
+    servers = spark.range(300).select(
+        F.col("id").alias("server_id"), F.timestamp_seconds(F.col("id")).alias("online_at"),
+        F.lit(None).cast("timestamp").alias("retired_at"))
+    grid = features.grid_days(servers)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "50k")
+    try:
+        grid.join(grid.withColumn("n", F.lit(1)), features.KEY).explain()
+    finally:
+        spark.conf.set(threshold, before)
+    assert "BroadcastHashJoin" not in capsys.readouterr().out
+    assert grid.count() == 300 * 90
