@@ -136,3 +136,9 @@ def test_classifier_learns_planted_signal(spark):
     model = models.fit_failure_model(train.withColumn("weight", F.lit(1.0)), max_iter=8)
     auc = models.area_under_roc(models.score(model, test))
     assert auc > 0.9
+
+
+def test_approx_distinct_cells_uses_growing_sketches(spark, root001, capsys):
+    """Sketches of full size for every server would need gigabytes in a large fleet."""
+    jobs.approx_distinct_cells(spark, root001).explain()
+    assert "hll_sketch_agg" in capsys.readouterr().out
