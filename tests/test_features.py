@@ -3,6 +3,7 @@ from comparison import assert_same_rows
 from pyspark.sql import functions as F
 
 from dramwatch import jobs
+from dramwatch.operators.trailing import spread_to_cutoffs, trailing_distinct_counts
 from dramwatch.plans import features
 
 
@@ -33,3 +34,23 @@ def test_grid_is_not_taken_for_small(spark, capsys):
         spark.conf.set(threshold, before)
     assert "BroadcastHashJoin" not in capsys.readouterr().out
     assert grid.count() == 300 * 90
+
+
+def test_copies_for_cutoffs_are_grouped_where_they_are(spark, capsys):
+    """The rows of a server meet before they are copied, so only the originals are shuffled."""
+    daily = spark.range(40).select((F.col("id") % 4).alias("server_id"), (F.col("id") % 10).alias("_day"))
+    week = spread_to_cutoffs(daily, "_day", 7, keys=["server_id"]).groupBy(*features.KEY).count()
+    assert week.agg(F.sum("count")).first()[0] == 40 * 7
+    week.explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
+def test_distinct_items_per_level_in_one_row(spark):
+    items = spark.createDataFrame(
+        [(1, "bank", 5, 10), (1, "bank", 5, 10), (1, "bank", 5, 12), (1, "bank", 6, 12), (1, "row", 5, 11)],
+        "server_id long, level string, item int, day long")
+    cutoffs = spark.createDataFrame([(1, d) for d in (9, 10, 12, 14, 15)] + [(2, 10)],
+                                    "server_id long, cutoff_day long")
+    found = trailing_distinct_counts(items, ["server_id"], "level", "item", "day", 3, ["bank", "row"], cutoffs)
+    assert sorted(found.select(*features.KEY, "bank", "row").collect()) == [
+        (1, 9, 0, 0), (1, 10, 1, 0), (1, 12, 2, 1), (1, 14, 2, 0), (1, 15, 0, 0), (2, 10, 0, 0)]
