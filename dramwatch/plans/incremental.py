@@ -35,7 +35,7 @@ def build_feature_table(spark: SparkSession, root: str, path: str, arrived_until
     """Write the feature table as known at ``arrived_until``."""
     data = FleetData(spark, root, arrived_until=arrived_until)
     table = features.feature_table(data, features.grid_for(data))
-    write_table(_dated(table), path, "cutoff_date")
+    write_table(_dated(table), path, "cutoff_date", gather=True)
     _write_marker(spark, path, arrived_until)
 
 
@@ -109,7 +109,7 @@ def merge_late_rows(spark: SparkSession, root: str, path: str, since: str,
         kept = old.join(changed.select(*KEY), KEY, "left_anti").select(
             *KEY, *FEATURE_COLUMNS, "cutoff_date")
         merged = kept.unionByName(_dated(changed)).checkpoint(eager=True)
-        write_table(merged, path, "cutoff_date")
+        write_table(merged, path, "cutoff_date", gather=True)
     _write_marker(spark, path, until)
     return n
 
